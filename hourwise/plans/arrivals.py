@@ -13,7 +13,72 @@ from pyspark.sql import functions as F
 from hourwise.functions.timecols import epoch_millis
 from hourwise.operators import watermark as wm
 from hourwise.operators.windows import hourly_totals
-from hourwise.plans.common import valid_messages
+from hourwise.plans.common import VALID_MESSAGES_SQL, valid_messages
+
+
+def arrival_sql(rows: str, arrival: str, query: str) -> str:
+    """Reference SQL replaying the stream's rule row by row over distinct arrivals.
+
+    CTEs: ``v`` the rows, ``a`` per arrival the greatest event time, ``w`` the
+    watermark seen by (``wm``) and reached after (``wm_incl``) each arrival,
+    ``fin`` the final watermark and ``k`` the rows with ``log_ts`` and ``late``.
+    """
+    return f"""
+WITH v AS ({rows}),
+a AS (SELECT {arrival} AS arr, max(transaction_time) AS top FROM v GROUP BY 1),
+w AS (SELECT arr,
+        max(top) OVER (ORDER BY arr ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL 5 SECOND AS wm,
+        max(top) OVER (ORDER BY arr ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          - INTERVAL 5 SECOND AS wm_incl
+      FROM a),
+fin AS (SELECT max(transaction_time) - INTERVAL 5 SECOND AS final_wm FROM v),
+k AS (SELECT v.*, w.wm, date_trunc('hour', v.transaction_time) AS log_ts,
+             coalesce(date_trunc('hour', v.transaction_time) + INTERVAL 1 HOUR <= w.wm, false) AS late
+      FROM v JOIN w ON v.{arrival} = w.arr)
+{query}"""
+
+
+STREAM_REPORT_QUERY = """
+SELECT account_id, log_ts, CAST(sum(amount) AS BIGINT) AS amount
+FROM k, fin WHERE NOT late AND log_ts + INTERVAL 1 HOUR <= final_wm GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+WATERMARK_CLOSE_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", f"""
+, r AS ({STREAM_REPORT_QUERY})
+SELECT r.account_id, r.log_ts, r.amount,
+       (SELECT min(arr) FROM w WHERE w.wm_incl >= r.log_ts + INTERVAL 1 HOUR) AS closed_at
+FROM r""".replace("\n, r AS", ", r AS"))
+
+LATE_ROWS_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", """
+SELECT "partition", "offset", account_id, amount, transaction_time, append_time,
+       wm AS watermark
+FROM k WHERE late""")
+
+WATERMARK_TIMELINE_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", """
+, m AS (SELECT date_trunc('minute', append_time) AS minute, count(*) AS valid_rows,
+              count(*) FILTER (WHERE late) AS late_rows
+       FROM k GROUP BY 1)
+SELECT minute, valid_rows, late_rows,
+       (SELECT max(top) FROM a WHERE a.arr < m.minute + INTERVAL 1 MINUTE)
+         - INTERVAL 5 SECOND AS watermark
+FROM m""")
+
+STREAM_BATCH_RECONCILIATION_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", """
+, g AS (SELECT account_id, log_ts, CAST(sum(amount) AS BIGINT) AS batch_amount,
+              CAST(sum(amount) FILTER (WHERE NOT late) AS BIGINT) AS kept_amount,
+              count(*) FILTER (WHERE NOT late) AS kept_rows,
+              count(*) FILTER (WHERE late) AS dropped_rows
+       FROM k GROUP BY 1, 2)
+SELECT account_id, log_ts, batch_amount,
+       CASE WHEN log_ts + INTERVAL 1 HOUR <= final_wm AND kept_rows > 0 THEN kept_amount END
+         AS stream_amount,
+       dropped_rows,
+       CASE WHEN log_ts + INTERVAL 1 HOUR <= final_wm AND kept_rows > 0 THEN 'closed'
+            WHEN log_ts + INTERVAL 1 HOUR > final_wm THEN 'open' ELSE 'dropped' END AS status
+FROM g, fin""")
+
+
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,34 @@ from hourwise.operators.ingest import (archive_quarantine, archive_transactions,
                                        quarantine_from_messages)
 from hourwise.operators.keyed_table import ReportTable
 from hourwise.operators.windows import hourly_totals
-from hourwise.plans.common import (events_as_transactions, messages, session,
+from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, VALID_MESSAGES_SQL,
+                                   events_as_transactions, messages, session,
                                    stored_report_table, valid_messages)
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
 
 
+def hourly_sql(transactions: str) -> str:
+    """SQL of the report rows (account, hour, 64-bit sum) of a transactions relation."""
+    return f"""
+SELECT account_id, date_trunc('hour', transaction_time) AS log_ts,
+       CAST(sum(amount) AS BIGINT) AS amount
+FROM ({transactions}) t GROUP BY 1, 2"""
+
+
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+ARCHIVE_TRANSACTIONS_SQL = """
+SELECT account_id, amount, CAST(transaction_time AS TIMESTAMP) AS transaction_time
+FROM tx_archive WHERE account_id IS NOT NULL AND transaction_time IS NOT NULL"""
+
+HOURLY_REPORT_BACKFILL_SQL = hourly_sql(VALID_MESSAGES_SQL)
+ARCHIVE_BACKFILL_SQL = hourly_sql(ARCHIVE_TRANSACTIONS_SQL)
+FULL_HISTORY_REPORT_SQL = hourly_sql(
+    f"SELECT account_id, amount, transaction_time FROM ({ARCHIVE_TRANSACTIONS_SQL}) a "
+    f"UNION ALL SELECT account_id, amount, transaction_time FROM ({VALID_MESSAGES_SQL}) v")
+EVENTS_HOURLY_REPORT_SQL = hourly_sql(EVENTS_AS_TRANSACTIONS_SQL)
+
+
 def hourly_rows_of_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly totals over every valid message, with no lateness cut."""
     return hourly_totals(valid_messages(spark, folder))

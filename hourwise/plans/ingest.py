@@ -10,10 +10,40 @@ from hourwise.operators.ingest import (landing_lines_decoded, malformed_rows,
                                        quarantine_from_messages, require_no_malformed,
                                        valid_rows)
 from hourwise.operators.windows import tumble, window_sum
-from hourwise.plans.common import decoded_messages, messages, session, valid_messages
+from hourwise.plans.common import (VALID_MESSAGES_SQL, decoded_messages, messages, session,
+                                   valid_messages, valid_rows_sql)
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
 
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+CSV_INGEST_SQL = f"""
+SELECT "partition", "offset", account_id, amount, transaction_time FROM ({VALID_MESSAGES_SQL}) v"""
+
+TUMBLING_WINDOW_ASSIGN_SQL = f"""
+SELECT "partition", "offset", transaction_time,
+       date_trunc('hour', transaction_time) AS window_start,
+       date_trunc('hour', transaction_time) + INTERVAL 1 HOUR AS window_end
+FROM ({VALID_MESSAGES_SQL}) v"""
+
+HOURLY_WINDOW_SUM_SQL = f"""
+SELECT account_id, date_trunc('hour', transaction_time) AS window_start,
+       date_trunc('hour', transaction_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(sum(amount) AS BIGINT) AS amount
+FROM ({VALID_MESSAGES_SQL}) v GROUP BY 1, 2, 3"""
+
+CSV_EXPORT_SQL = """
+SELECT account_id, amount, transaction_time,
+       concat_ws(',', coalesce(CAST(account_id AS VARCHAR), ''),
+                 coalesce(CAST(amount AS VARCHAR), ''),
+                 coalesce(strftime(transaction_time, '%Y-%m-%d %H:%M:%S'), '')) AS value
+FROM tx_archive"""
+
+LANDING_CSV_INGEST_SQL = f"""
+SELECT path, line_no, account_id, amount, transaction_time FROM ({valid_rows_sql(
+    "(SELECT * FROM (SELECT path, line_no, regexp_replace(value, '\\r$', '') AS line"
+    " FROM landing_lines) l WHERE NOT regexp_full_match(line, '[ \\t]*'))",
+    "line", "path, line_no")}) v"""
+
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed transactions of every valid payload: partition, offset and the three fields."""
@@ -67,3 +97,4 @@ def keyed_message_sink(spark: SparkSession, folder: str) -> DataFrame:
     export.write_messages_to_folder(export.to_messages(read_table(spark, folder, "tx_archive")),
                                     target)
     return export.read_messages_folder(spark, target)
+

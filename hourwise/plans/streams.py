@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise import schemas
 from hourwise.operators.ingest import decode_messages
 from hourwise.operators.keyed_table import ReportTable
-from hourwise.plans.common import events_as_transactions, session, stored_report_table
+from hourwise.plans.arrivals import STREAM_REPORT_QUERY, arrival_sql
+from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, KEY_ACCOUNT_SQL,
+                                   VALID_MESSAGES_SQL,
+                                   events_as_transactions, session, stored_report_table)
+from hourwise.plans.report_table import upserted_snapshot_sql
 from hourwise.session import scratch_dir
 from hourwise.sources.messages import folder_stream, scan_columns
 from hourwise.sources.tables import stream_table
@@ -21,6 +24,17 @@ from hourwise.streaming import report_job
 
 DRAIN_TIMEOUT_SECONDS = 1800
 
+# Reference SQL (DuckDB, over views named after the tables) of the jobs below.
+HOURLY_REPORT_STREAM_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", STREAM_REPORT_QUERY)
+OPEN_WINDOW_STATE_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", """
+SELECT account_id, log_ts, CAST(sum(amount) AS BIGINT) AS amount
+FROM k, fin WHERE NOT late AND log_ts + INTERVAL 1 HOUR > final_wm GROUP BY 1, 2""")
+REPORT_REPLAY_SQL = upserted_snapshot_sql(HOURLY_REPORT_STREAM_SQL)
+EVENTS_CLOSED_STREAM_SQL = arrival_sql(EVENTS_AS_TRANSACTIONS_SQL, "event_id", STREAM_REPORT_QUERY)
+MESSAGE_STREAM_SCAN_SQL = f"""
+SELECT "partition", "offset", {KEY_ACCOUNT_SQL} AS key_account, decode(value) AS value, "timestamp"
+FROM messages"""
+
 
 def topic_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic of ``folder`` as a stream of decoded rows for the report job."""
