@@ -10,7 +10,7 @@ malformed; nothing is trimmed or repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.functions.timecols import col_of, to_millis
@@ -32,45 +32,59 @@ def _unquote(field: Column) -> Column:
     return F.regexp_replace(field, '"', "")
 
 
-def parse_transaction(text: Column | str) -> Column:
-    """Strictly decode a CSV payload into a struct.
+def with_parsed_transaction(df: DataFrame, text: Column | str) -> DataFrame:
+    """Strictly decode the CSV payload ``text`` of each row.
 
-    Returns ``struct(account_id, amount, transaction_time, reason)``: the typed
-    fields when the payload is valid (``reason`` null), otherwise null fields
-    and a short human-readable reason. A null payload gives a null struct.
+    Adds ``account_id``, ``amount``, ``transaction_time`` (zone-less, ms) and
+    ``reason``: the typed fields when the payload is valid (``reason`` null),
+    otherwise null fields and a short human-readable reason. A null payload
+    gives null fields and a null reason.
+
+    The decode runs in a few projection steps so that each piece (the pattern
+    match, the field split, the casts) is evaluated once per row and the
+    generated code stays small.
     """
-    t = col_of(text)
-    parts = F.split(t, ",", -1)
-    f1 = _unquote(parts.getItem(0))
-    f2 = _unquote(parts.getItem(1))
-    f3 = _unquote(parts.getItem(2))
-    shape_ok = t.rlike(PAYLOAD_PATTERN)
-    account = F.when(shape_ok, f1.try_cast("bigint"))
-    amount = F.when(shape_ok & (f2 != ""), f2.try_cast("bigint"))
+    t = F.col("_csv_text")
+    parts = F.col("_csv_parts")
+    ok = F.col("_csv_ok")
+    staged = (df.withColumn("_csv_text", col_of(text))
+                .withColumn("_csv_parts", F.split(t, ",", -1))
+                .withColumn("_csv_ok", t.rlike(PAYLOAD_PATTERN)))
+    staged = staged.select(
+        "*",
+        F.when(ok, _unquote(parts.getItem(0)).try_cast("bigint")).alias("_csv_account"),
+        F.when(ok, _unquote(parts.getItem(1))).alias("_csv_amount_text"),
+        F.when(ok, _unquote(parts.getItem(2))).alias("_csv_time_text"))
+    f3 = F.col("_csv_time_text")
     seconds = F.concat(F.substring(f3, 18, 2), F.lit("."),
                        F.rpad(F.substring(f3, 21, 6), 6, "0")).cast("decimal(8,6)")
-    time = F.when(shape_ok, F.try_make_timestamp_ntz(
-        F.substring(f3, 1, 4).cast("int"), F.substring(f3, 6, 2).cast("int"),
-        F.substring(f3, 9, 2).cast("int"), F.substring(f3, 12, 2).cast("int"),
-        F.substring(f3, 15, 2).cast("int"), seconds))
+    staged = staged.select(
+        "*",
+        F.when(F.col("_csv_amount_text") != "",
+               F.col("_csv_amount_text").try_cast("bigint")).alias("_csv_amount"),
+        F.try_make_timestamp_ntz(
+            F.substring(f3, 1, 4).cast("int"), F.substring(f3, 6, 2).cast("int"),
+            F.substring(f3, 9, 2).cast("int"), F.substring(f3, 12, 2).cast("int"),
+            F.substring(f3, 15, 2).cast("int"), seconds).alias("_csv_time"))
     n_fields = F.size(parts)
     reason = (
-        F.when(t == "", F.lit("empty payload"))
+        F.when(t.isNull(), F.lit(None))
+        .when(t == "", F.lit("empty payload"))
         .when(n_fields != 3, F.concat(F.lit("expected 3 fields, found "), n_fields.cast("string")))
-        .when(~shape_ok & t.rlike(r"[\r\n\t]"), F.lit("line break or tab"))
-        .when(~shape_ok & t.rlike(r"(\A|,)\s|\s(,|\z)"), F.lit("space around a field"))
-        .when(~shape_ok, F.lit("malformed field"))
-        .when(account.isNull(), F.lit("account outside the 64-bit range"))
-        .when((f2 != "") & amount.isNull(), F.lit("amount outside the 64-bit range"))
-        .when(time.isNull(), F.lit("not a calendar time"))
-    )
-    valid = reason.isNull()
-    return F.when(t.isNotNull(), F.struct(
-        F.when(valid, account).alias("account_id"),
-        F.when(valid, amount).alias("amount"),
-        F.when(valid, to_millis(time)).alias("transaction_time"),
-        reason.alias("reason"),
-    ))
+        .when(~ok & t.rlike(r"[\r\n\t]"), F.lit("line break or tab"))
+        .when(~ok & t.rlike(r"(\A|,)\s|\s(,|\z)"), F.lit("space around a field"))
+        .when(~ok, F.lit("malformed field"))
+        .when(F.col("_csv_account").isNull(), F.lit("account outside the 64-bit range"))
+        .when((F.col("_csv_amount_text") != "") & F.col("_csv_amount").isNull(),
+              F.lit("amount outside the 64-bit range"))
+        .when(F.col("_csv_time").isNull(), F.lit("not a calendar time")))
+    staged = staged.withColumn("reason", reason)
+    valid = t.isNotNull() & F.col("reason").isNull()
+    return (staged.withColumn("account_id", F.when(valid, F.col("_csv_account")))
+                  .withColumn("amount", F.when(valid, F.col("_csv_amount")))
+                  .withColumn("transaction_time", F.when(valid, to_millis(F.col("_csv_time"))))
+                  .drop("_csv_text", "_csv_parts", "_csv_ok", "_csv_account", "_csv_amount_text",
+                        "_csv_time_text", "_csv_amount", "_csv_time"))
 
 
 def encode_transaction(account: Column | str, amount: Column | str, time: Column | str) -> Column:

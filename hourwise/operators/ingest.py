@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.functions.csv import parse_transaction
+from hourwise.functions.csv import with_parsed_transaction
 from hourwise.sources.messages import payload_text
 
-_PARSED = "_tx"
-
-
 class MalformedInputError(RuntimeError):
     """Raised in strict mode when any payload or line is malformed."""
 
@@ -26,11 +23,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Adds ``account_id``, ``amount``, ``transaction_time`` (null unless valid) and
     ``reason`` (null when valid) to the message columns.
     """
-    return (messages.where(F.col("value").isNotNull())
-            .withColumn(_PARSED, parse_transaction(F.col("value").cast("string")))
-            .select("*", *[F.col(f"{_PARSED}.{c}").alias(c)
-                           for c in ("account_id", "amount", "transaction_time", "reason")])
-            .drop(_PARSED))
+    return with_parsed_transaction(messages.where(F.col("value").isNotNull()),
+                                   F.col("value").cast("string"))
 
 
 def valid_rows(decoded: DataFrame) -> DataFrame:
@@ -63,12 +57,8 @@ def landing_lines_decoded(lines: DataFrame) -> DataFrame:
     ``reason`` like :func:`decode_messages`.
     """
     line = F.regexp_replace(F.col("value"), "\r\\z", "")
-    return (lines.withColumn("value", line)
-            .where(~F.col("value").rlike(r"\A[ \t]*\z"))
-            .withColumn(_PARSED, parse_transaction(F.col("value")))
-            .select("*", *[F.col(f"{_PARSED}.{c}").alias(c)
-                           for c in ("account_id", "amount", "transaction_time", "reason")])
-            .drop(_PARSED))
+    kept = lines.withColumn("value", line).where(~F.col("value").rlike(r"\A[ \t]*\z"))
+    return with_parsed_transaction(kept, F.col("value"))
 
 
 def require_no_malformed(decoded: DataFrame, what: str = "payload") -> None:

@@ -36,17 +36,19 @@ SELECT "partition", "offset", {KEY_ACCOUNT_SQL} AS key_account, decode(value) AS
 FROM messages"""
 
 
-def topic_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_rows(spark: SparkSession, folder: str, name: str | None = "messages",
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic of ``folder`` as a stream of decoded rows for the report job."""
-    return report_job.decoded_message_rows(
-        decode_messages(folder_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)))
+    return report_job.decoded_message_rows(decode_messages(
+        folder_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger)))
 
 
 def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id: int,
                checkpoint: str, arrival_col: str = "append_time",
                quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
                quarantine: bool = True) -> report_job.HourlyReportJob:
-    """Drain ``rows`` through one writer run of the report job."""
+    """Drain ``rows`` through one writer run of the report job (a restart when
+    ``checkpoint`` was used before)."""
     query = report_job.start(rows, table, checkpoint, run_id, arrival_col=arrival_col,
                              available_now=True,
                              quarantine_path=f"{checkpoint}-quarantine" if quarantine else None,
@@ -88,6 +90,31 @@ def events_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
     return events_as_transactions(events).withColumn("reason", F.lit(None).cast("string"))
 
 
+def landing_rows(spark: SparkSession, landing_folder: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """CSV files landing below ``landing_folder`` as a stream of decoded lines.
+
+    Arrival is the file's modification time, so all lines of a file arrive
+    together and files arrive in modification-time order.
+    """
+    from hourwise.operators.ingest import landing_lines_decoded
+    from hourwise.sources.landing import landing_stream
+
+    lines = landing_stream(session(spark), landing_folder, max_files_per_trigger)
+    return (landing_lines_decoded(lines.withColumn("line_no", F.lit(None).cast("bigint")))
+            .select("path", "value", "account_id", "amount", "transaction_time", "reason",
+                    "file_mtime"))
+
+
+def run_landing_report(spark: SparkSession, landing_folder: str, table: ReportTable,
+                       run_id: int, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> report_job.HourlyReportJob:
+    """Drain the landing folder through the report job; bad lines go to quarantine."""
+    return run_report(spark, landing_rows(spark, landing_folder, max_files_per_trigger), table,
+                      run_id, checkpoint, arrival_col="file_mtime",
+                      quarantine_cols=("path", "value", "reason"))
+
+
 def events_closed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The report stream over the events table: closed hours once drained."""
     table = ReportTable(session(spark), scratch_dir(spark, "report-events"))

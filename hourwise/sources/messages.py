@@ -39,9 +39,10 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC
                      F.col("timestamp").alias("append_time"))
 
 
-def folder_stream(spark: SparkSession, folder: str, name: str = "messages",
+def folder_stream(spark: SparkSession, folder: str, name: str | None = "messages",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the message files of ``folder`` (table ``name``), oldest file first."""
+    """Stream the message files of ``folder`` (table ``name``, or every Parquet
+    file below it when ``name`` is None), oldest file first."""
     return stream_table(spark, folder, name, schemas.MESSAGES, max_files_per_trigger)
 
 

@@ -15,15 +15,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
+def stream_table(spark: SparkSession, folder: str, name: str | None, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of its files, oldest first.
 
     A file stream needs a directory, so the folder is watched with a file-name
-    filter. New files matching the name are picked up as they appear.
+    filter. New files matching the name are picked up as they appear. With
+    ``name=None`` every Parquet file below ``folder`` is part of the stream.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
+    if name is None:
+        reader = (reader.option("pathGlobFilter", "*.parquet")
+                        .option("recursiveFileLookup", "true"))
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
