@@ -29,62 +29,62 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _unquote(field: Column) -> Column:
-    return F.regexp_replace(field, '"', "")
+    return F.translate(field, '"', "")
 
 
 def with_parsed_transaction(df: DataFrame, text: Column | str) -> DataFrame:
     """Strictly decode the CSV payload ``text`` of each row.
 
-    Adds ``account_id``, ``amount``, ``transaction_time`` (zone-less, ms) and
-    ``reason``: the typed fields when the payload is valid (``reason`` null),
-    otherwise null fields and a short human-readable reason. A null payload
-    gives null fields and a null reason.
+    Adds ``valid`` (boolean), ``account_id``, ``amount``, ``transaction_time``
+    (zone-less, ms) and ``reason``: the typed fields when the payload is valid
+    (``reason`` null), otherwise null fields and a short human-readable
+    reason. A null payload is neither valid nor given a reason.
 
-    The decode runs in a few projection steps so that each piece (the pattern
-    match, the field split, the casts) is evaluated once per row and the
-    generated code stays small.
+    ``valid`` is one pattern match plus ``try_`` casts of the split fields,
+    none of which depends on the match; a filter on it that the optimizer
+    pushes down to the scan therefore evaluates the pattern once per row.
+    The reason is only worked out for rows that are not valid.
     """
+    # One generator step computes the text and its fields once per row; a
+    # filter on ``valid`` stops above it instead of inlining the whole decode.
+    df = df.select("*", F.inline(F.array(F.struct(
+        col_of(text).alias("_csv_text"), F.split(col_of(text), ",", -1).alias("_csv_parts")))))
     t = F.col("_csv_text")
     parts = F.col("_csv_parts")
-    ok = F.col("_csv_ok")
-    staged = (df.withColumn("_csv_text", col_of(text))
-                .withColumn("_csv_parts", F.split(t, ",", -1))
-                .withColumn("_csv_ok", t.rlike(PAYLOAD_PATTERN)))
-    staged = staged.select(
-        "*",
-        F.when(ok, _unquote(parts.getItem(0)).try_cast("bigint")).alias("_csv_account"),
-        F.when(ok, _unquote(parts.getItem(1))).alias("_csv_amount_text"),
-        F.when(ok, _unquote(parts.getItem(2))).alias("_csv_time_text"))
-    f3 = F.col("_csv_time_text")
+    f1 = _unquote(F.get(parts, 0))
+    f2 = _unquote(F.get(parts, 1))
+    f3 = _unquote(F.get(parts, 2))
+
+    def digits(start: int, length: int) -> Column:
+        return F.substring(f3, start, length).try_cast("int")
+
     seconds = F.concat(F.substring(f3, 18, 2), F.lit("."),
-                       F.rpad(F.substring(f3, 21, 6), 6, "0")).cast("decimal(8,6)")
-    staged = staged.select(
-        "*",
-        F.when(F.col("_csv_amount_text") != "",
-               F.col("_csv_amount_text").try_cast("bigint")).alias("_csv_amount"),
-        F.try_make_timestamp_ntz(
-            F.substring(f3, 1, 4).cast("int"), F.substring(f3, 6, 2).cast("int"),
-            F.substring(f3, 9, 2).cast("int"), F.substring(f3, 12, 2).cast("int"),
-            F.substring(f3, 15, 2).cast("int"), seconds).alias("_csv_time"))
+                       F.rpad(F.substring(f3, 21, 6), 6, "0")).try_cast("decimal(8,6)")
+    account = f1.try_cast("bigint")
+    amount = F.when(f2 != "", f2.try_cast("bigint"))
+    time = F.try_make_timestamp_ntz(digits(1, 4), digits(6, 2), digits(9, 2), digits(12, 2),
+                                    digits(15, 2), seconds)
+    shape_ok = t.rlike(PAYLOAD_PATTERN)
+    valid = (shape_ok & account.isNotNull() & ((f2 == "") | amount.isNotNull())
+             & time.isNotNull())
     n_fields = F.size(parts)
     reason = (
-        F.when(t.isNull(), F.lit(None))
-        .when(t == "", F.lit("empty payload"))
+        F.when(t == "", F.lit("empty payload"))
         .when(n_fields != 3, F.concat(F.lit("expected 3 fields, found "), n_fields.cast("string")))
-        .when(~ok & t.rlike(r"[\r\n\t]"), F.lit("line break or tab"))
-        .when(~ok & t.rlike(r"(\A|,)\s|\s(,|\z)"), F.lit("space around a field"))
-        .when(~ok, F.lit("malformed field"))
-        .when(F.col("_csv_account").isNull(), F.lit("account outside the 64-bit range"))
-        .when((F.col("_csv_amount_text") != "") & F.col("_csv_amount").isNull(),
-              F.lit("amount outside the 64-bit range"))
-        .when(F.col("_csv_time").isNull(), F.lit("not a calendar time")))
-    staged = staged.withColumn("reason", reason)
-    valid = t.isNotNull() & F.col("reason").isNull()
-    return (staged.withColumn("account_id", F.when(valid, F.col("_csv_account")))
-                  .withColumn("amount", F.when(valid, F.col("_csv_amount")))
-                  .withColumn("transaction_time", F.when(valid, to_millis(F.col("_csv_time"))))
-                  .drop("_csv_text", "_csv_parts", "_csv_ok", "_csv_account", "_csv_amount_text",
-                        "_csv_time_text", "_csv_amount", "_csv_time"))
+        .when(t.rlike(r"[\r\n\t]"), F.lit("line break or tab"))
+        .when(t.rlike(r"(\A|,)\s|\s(,|\z)"), F.lit("space around a field"))
+        .when(~shape_ok, F.lit("malformed field"))
+        .when(account.isNull(), F.lit("account outside the 64-bit range"))
+        .when((f2 != "") & amount.isNull(), F.lit("amount outside the 64-bit range"))
+        .otherwise(F.lit("not a calendar time")))
+    out = df.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    is_valid = F.col("valid")
+    return out.select(
+        "*",
+        F.when(is_valid, account).alias("account_id"),
+        F.when(is_valid, amount).alias("amount"),
+        F.when(is_valid, to_millis(time)).alias("transaction_time"),
+        F.when(~is_valid & t.isNotNull(), reason).alias("reason")).drop("_csv_text", "_csv_parts")
 
 
 def encode_transaction(account: Column | str, amount: Column | str, time: Column | str) -> Column:

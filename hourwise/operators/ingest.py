@@ -20,8 +20,8 @@ class MalformedInputError(RuntimeError):
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Attach the strict CSV decode of each non-null payload (null payloads are dropped).
 
-    Adds ``account_id``, ``amount``, ``transaction_time`` (null unless valid) and
-    ``reason`` (null when valid) to the message columns.
+    Adds ``valid``, ``account_id``, ``amount``, ``transaction_time`` (null unless
+    valid) and ``reason`` (null when valid) to the message columns.
     """
     return with_parsed_transaction(messages.where(F.col("value").isNotNull()),
                                    F.col("value").cast("string"))
@@ -29,12 +29,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def valid_rows(decoded: DataFrame) -> DataFrame:
     """Rows whose payload is a valid transaction."""
-    return decoded.where(F.col("reason").isNull())
+    return decoded.where(F.col("valid"))
 
 
 def malformed_rows(decoded: DataFrame) -> DataFrame:
     """Rows whose payload is malformed, with the payload as text and the reason."""
-    return decoded.where(F.col("reason").isNotNull())
+    return decoded.where(~F.col("valid"))
 
 
 def transactions_from_messages(messages: DataFrame) -> DataFrame:
