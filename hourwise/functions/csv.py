@@ -41,30 +41,36 @@ def with_parsed_transaction(df: DataFrame, text: Column | str) -> DataFrame:
     reason. A null payload is neither valid nor given a reason.
 
     ``valid`` is one pattern match plus ``try_`` casts of the split fields,
-    none of which depends on the match; a filter on it that the optimizer
-    pushes down to the scan therefore evaluates the pattern once per row.
-    The reason is only worked out for rows that are not valid.
+    none of which depends on the match. The reason is only worked out for
+    rows that are not valid.
     """
-    # One generator step computes the text and its fields once per row; a
-    # filter on ``valid`` stops above it instead of inlining the whole decode.
-    df = df.select("*", F.inline(F.array(F.struct(
-        col_of(text).alias("_csv_text"), F.split(col_of(text), ",", -1).alias("_csv_parts")))))
+    # Three one-row generator steps compute the text and its split, then the
+    # unquoted fields, then the typed fields, each once per row. A filter on
+    # ``valid`` (or on a typed field) stops above them instead of inlining
+    # the whole decode into the pushed-down condition.
+    def step(frame: DataFrame, **cols: Column) -> DataFrame:
+        return frame.select("*", F.inline(F.array(F.struct(
+            *[c.alias(name) for name, c in cols.items()]))))
+
+    df = step(df, _csv_text=col_of(text), _csv_parts=F.split(col_of(text), ",", -1))
     t = F.col("_csv_text")
     parts = F.col("_csv_parts")
-    f1 = _unquote(F.get(parts, 0))
-    f2 = _unquote(F.get(parts, 1))
-    f3 = _unquote(F.get(parts, 2))
+    df = step(df, _csv_shape=t.rlike(PAYLOAD_PATTERN),
+              _csv_f1=_unquote(F.get(parts, 0)), _csv_f2=_unquote(F.get(parts, 1)),
+              _csv_f3=_unquote(F.get(parts, 2)))
+    f1, f2, f3 = F.col("_csv_f1"), F.col("_csv_f2"), F.col("_csv_f3")
 
     def digits(start: int, length: int) -> Column:
         return F.substring(f3, start, length).try_cast("int")
 
     seconds = F.concat(F.substring(f3, 18, 2), F.lit("."),
                        F.rpad(F.substring(f3, 21, 6), 6, "0")).try_cast("decimal(8,6)")
-    account = f1.try_cast("bigint")
-    amount = F.when(f2 != "", f2.try_cast("bigint"))
-    time = F.try_make_timestamp_ntz(digits(1, 4), digits(6, 2), digits(9, 2), digits(12, 2),
-                                    digits(15, 2), seconds)
-    shape_ok = t.rlike(PAYLOAD_PATTERN)
+    df = step(df, _csv_account=f1.try_cast("bigint"),
+              _csv_amount=F.when(f2 != "", f2.try_cast("bigint")),
+              _csv_time=F.try_make_timestamp_ntz(digits(1, 4), digits(6, 2), digits(9, 2),
+                                                 digits(12, 2), digits(15, 2), seconds))
+    shape_ok = F.col("_csv_shape")
+    account, amount, time = F.col("_csv_account"), F.col("_csv_amount"), F.col("_csv_time")
     valid = (shape_ok & account.isNotNull() & ((f2 == "") | amount.isNotNull())
              & time.isNotNull())
     n_fields = F.size(parts)
@@ -84,7 +90,9 @@ def with_parsed_transaction(df: DataFrame, text: Column | str) -> DataFrame:
         F.when(is_valid, account).alias("account_id"),
         F.when(is_valid, amount).alias("amount"),
         F.when(is_valid, to_millis(time)).alias("transaction_time"),
-        F.when(~is_valid & t.isNotNull(), reason).alias("reason")).drop("_csv_text", "_csv_parts")
+        F.when(~is_valid & t.isNotNull(), reason).alias("reason")).drop(
+            "_csv_text", "_csv_parts", "_csv_shape", "_csv_f1", "_csv_f2", "_csv_f3",
+            "_csv_account", "_csv_amount", "_csv_time")
 
 
 def encode_transaction(account: Column | str, amount: Column | str, time: Column | str) -> Column:
