@@ -123,6 +123,23 @@ def events_closed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.snapshot()
 
 
+def native_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over the topic in Spark's own watermark model, drained; snapshot after.
+
+    Lateness is decided per micro-batch, so rows that arrive in the same batch
+    as the row that closed their hour still count. Set next to
+    ``hourly_report_stream`` it shows how far the two models differ.
+    """
+    from hourwise.streaming import native
+
+    session(spark)
+    table = ReportTable(spark, scratch_dir(spark, "report-native"))
+    rows = topic_rows(spark, folder).where(F.col("reason").isNull())
+    query = native.start(rows, table, scratch_dir(spark, "ckpt-native"), 1, available_now=True)
+    report_job.drain(query, DRAIN_TIMEOUT_SECONDS)
+    return table.snapshot()
+
+
 def message_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every retained message, read as a stream from the earliest offset into a table."""
     session(spark)
