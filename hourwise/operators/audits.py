@@ -16,12 +16,23 @@ OFFSET_BLOCK = 1 << 20
 def duplicate_resends(messages: DataFrame) -> DataFrame:
     """Groups of two or more messages with the same key account, payload bytes and timestamp.
 
-    Every copy is counted by the report; this only makes them visible. One
-    aggregate with a map-side partial count, so a hot account is combined
-    before the shuffle.
+    Every copy is counted by the report; this only makes them visible.
+    Candidates are found first by grouping on two 64-bit hashes of the
+    payload, so the first shuffle carries a few dozen bytes per message
+    instead of payloads of up to 20 KB. Only messages of candidate groups
+    are then grouped on the payload itself, which keeps the result exact
+    even if two payloads ever shared both hashes.
     """
-    return (messages.where(F.col("value").isNotNull())
-                    .groupBy(key_to_account("key").alias("key_account"), "value", "timestamp")
+    keyed = (messages.where(F.col("value").isNotNull())
+                     .withColumn("key_account", key_to_account("key"))
+                     .withColumn("h1", F.xxhash64("value"))
+                     .withColumn("h2", F.xxhash64(F.lit("payload"), "value")))
+    sig = ["key_account", "timestamp", "h1", "h2"]
+    candidates = (keyed.groupBy(*sig).agg(F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") >= 2).select(*sig))
+    same = [F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in sig]
+    return (keyed.alias("m").join(candidates.alias("c"), same, "left_semi")
+                 .groupBy("key_account", "value", "timestamp")
                     .agg(F.count(F.lit(1)).alias("copies"),
                          F.min("append_time").alias("first_append"),
                          F.max("append_time").alias("last_append"))
@@ -93,9 +104,13 @@ def relanded_files(lines: DataFrame) -> DataFrame:
     ranked = files.withColumn("original_path", F.first("path").over(group))
     copies = ranked.where(F.col("path") != F.col("original_path")).select(
         "path", "original_path", "lines")
-    mine = lines.select("path", "line_no", F.col("value").alias("v"))
-    theirs = lines.select(F.col("path").alias("original_path"), "line_no",
-                          F.col("value").alias("ov"))
+    # Only lines of the files involved take part in the line-by-line check.
+    mine = (lines.join(copies.select("path"), "path", "left_semi")
+                 .select("path", "line_no", F.col("value").alias("v")))
+    theirs = (lines.join(copies.select(F.col("original_path").alias("path")).distinct(),
+                         "path", "left_semi")
+                   .select(F.col("path").alias("original_path"), "line_no",
+                           F.col("value").alias("ov")))
     compared = (copies.join(mine, "path")
                       .join(theirs, ["original_path", "line_no"], "left")
                       .groupBy("path", "original_path", "lines")

@@ -99,20 +99,26 @@ def _block(arrival: Column, dtype: T.DataType) -> Column:
 
 def arrival_watermarks(rows: DataFrame, time_col: str = "transaction_time",
                        arrival_col: str = "append_time",
-                       delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+                       delay_seconds: int = DELAY_SECONDS,
+                       only_for: DataFrame | None = None) -> DataFrame:
     """Per distinct arrival key: the watermark a row arriving then sees (null if none).
 
     A running maximum in two levels: per arrival block (a minute, or 65,536
     ids) the maximum event time, prefix-maximised over the small block table;
     inside a block, a running maximum over its distinct arrival keys. No
     window ever holds more than one block, so a busy stream spreads over many
-    tasks.
+    tasks. With ``only_for`` (rows carrying ``arrival_col``), the per-arrival
+    step runs only in the blocks those rows arrived in.
     """
     dtype = rows.schema[arrival_col].dataType
-    per_arrival = (rows.groupBy(arrival_col)
-                       .agg(F.max(time_col).alias("top"))
-                       .withColumn("block", _block(F.col(arrival_col), dtype)))
-    per_block = per_arrival.groupBy("block").agg(F.max("top").alias("block_top"))
+    keyed = rows.withColumn("block", _block(F.col(arrival_col), dtype))
+    per_block = keyed.groupBy("block").agg(F.max(time_col).alias("block_top"))
+    if only_for is not None:
+        wanted = (only_for.select(_block(F.col(arrival_col), dtype).alias("block"))
+                          .distinct())
+        keyed = keyed.join(wanted, "block", "left_semi")
+    per_arrival = (keyed.groupBy("block", arrival_col)
+                        .agg(F.max(time_col).alias("top")))
     before_block = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select("block", F.max("block_top").over(before_block).alias("prior_blocks"))
     within = (Window.partitionBy("block").orderBy(arrival_col)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.timecols import epoch_millis
 from hourwise.operators import watermark as wm
 from hourwise.operators.windows import hourly_totals
+from hourwise.operators.sizing import small_side
 from hourwise.plans.common import VALID_MESSAGES_SQL, valid_messages
 
 
@@ -88,7 +89,7 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _marked(spark: SparkSession, folder: str):
     rows = _arrivals(spark, folder)
-    closures = wm.hour_closures(rows)
+    closures = small_side(wm.hour_closures(rows))
     return wm.mark_late(rows, closures), closures
 
 
@@ -103,7 +104,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows dropped because their hour had closed, with the watermark they met."""
     marked, _ = _marked(spark, folder)
     late = marked.where("late")
-    marks = wm.arrival_watermarks(_arrivals(spark, folder))
+    marks = wm.arrival_watermarks(_arrivals(spark, folder), only_for=late)
     return late.join(marks, "append_time").select(
         "partition", "offset", "account_id", "amount", "transaction_time", "append_time",
         F.col("watermark").cast("timestamp_ntz").alias("watermark"))
