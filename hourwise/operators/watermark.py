@@ -146,3 +146,57 @@ def watermark_by_minute(rows: DataFrame, time_col: str = "transaction_time",
     return per_minute.select(
         "minute", "valid_rows", "late_rows",
         (F.max("top").over(upto) - _delay(delay_seconds)).alias("watermark"))
+
+
+def partitioned_hour_closures(rows: DataFrame, partitions: list[int],
+                              partition_col: str = "partition",
+                              time_col: str = "transaction_time",
+                              arrival_col: str = "append_time",
+                              delay_seconds: int = DELAY_SECONDS,
+                              interval_ms: int = 200) -> DataFrame:
+    """Per event hour: when per-partition periodic watermarks close it.
+
+    Each topic partition keeps its own watermark (its greatest event time so
+    far minus the delay); the job's watermark is the least of them, emitted
+    every ``interval_ms`` of arrival time. An hour therefore closes at the
+    first emission after every partition in ``partitions`` has passed its
+    end; a partition that never does keeps it open. Returns ``log_ts``,
+    ``closed_at`` (null while open) and ``emitted_at`` (the emission that
+    closes it).
+    """
+    valid = rows.where(F.col(time_col).isNotNull())
+    closers = (valid.groupBy(partition_col,
+                             _hour(F.col(time_col) - _delay(delay_seconds)).alias("boundary"))
+                    .agg(F.min(arrival_col).alias("first_arrival"))
+                    .withColumn("is_hour", F.lit(False)))
+    hours = (valid.groupBy(_hour(F.col(time_col)).alias("log_ts")).agg(F.lit(True).alias("is_hour"))
+                  .select(F.explode(F.array(*[F.lit(p) for p in partitions])).alias(partition_col),
+                          (F.col("log_ts") + F.expr("INTERVAL 1 HOUR")).alias("boundary"),
+                          F.lit(None).cast(closers.schema["first_arrival"].dataType)
+                           .alias("first_arrival"),
+                          "is_hour"))
+    table = (closers.unionByName(hours)
+                    .groupBy(partition_col, "boundary")
+                    .agg(F.min("first_arrival").alias("first_arrival"),
+                         F.max("is_hour").alias("is_hour")))
+    later = (Window.partitionBy(partition_col).orderBy(F.col("boundary").desc())
+                   .rowsBetween(Window.unboundedPreceding, 0))
+    per_partition = (table.withColumn("closed_p", F.min("first_arrival").over(later))
+                          .where("is_hour"))
+    every = (per_partition.groupBy("boundary")
+                          .agg(F.max("closed_p").alias("closed_all"),
+                               F.count_if(F.col("closed_p").isNull()).alias("open_parts")))
+    closed_at = F.when(F.col("open_parts") == 0, F.col("closed_all"))
+    tick = F.lit(interval_ms)
+    emitted = F.timestamp_millis((F.floor(F.unix_millis(closed_at) / tick) + 1) * tick)
+    return every.select((F.col("boundary") - F.expr("INTERVAL 1 HOUR")).alias("log_ts"),
+                        closed_at.alias("closed_at"), emitted.alias("emitted_at"))
+
+
+def mark_late_by_emission(rows: DataFrame, closures: DataFrame,
+                          time_col: str = "transaction_time",
+                          arrival_col: str = "append_time") -> DataFrame:
+    """Add ``log_ts``, ``closed_at`` and ``late``: the closing emission came at or before arrival."""
+    joined = rows.withColumn("log_ts", _hour(F.col(time_col))).join(closures, "log_ts", "left")
+    return joined.withColumn(
+        "late", F.coalesce(F.col("emitted_at") <= F.col(arrival_col), F.lit(False)))

@@ -163,3 +163,20 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batch recompute over every valid row (no lateness cut), for comparisons."""
     return hourly_totals(_arrivals(spark, folder))
+
+
+def per_partition_watermark_report(spark: SparkSession, folder: str,
+                                   interval_ms: int = 200) -> DataFrame:
+    """The report under per-partition watermarks, emitted periodically, least one wins.
+
+    Each topic partition tracks its own greatest event time; the watermark the
+    job applies is the least over partitions minus 5 seconds, emitted every
+    ``interval_ms`` of arrival time. A row is dropped when an emission at or
+    before its arrival has closed its hour. Same columns as the report.
+    """
+    rows = _arrivals(spark, folder)
+    partitions = [r[0] for r in rows.select("partition").distinct().collect()]
+    closures = small_side(wm.partitioned_hour_closures(rows, partitions,
+                                                       interval_ms=interval_ms))
+    marked = wm.mark_late_by_emission(rows, closures)
+    return wm.stream_report(marked)

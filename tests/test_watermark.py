@@ -90,3 +90,48 @@ def test_matches_row_by_row_replay(spark, rows):
     assert report == want_report
     assert late == want_late
     assert marks == want_marks
+
+
+def replay_partitioned(rows, interval):
+    """Row-by-row reference for per-partition periodic watermarks.
+
+    rows are (account, amount, time, arrival_ms, partition); emissions happen at
+    multiples of ``interval`` ms and reflect rows that arrived strictly before.
+    """
+    partitions = sorted({r[4] for r in rows})
+    sums, late = {}, []
+    final = min(max(r[2] for r in rows if r[4] == p) for p in partitions) - DELAY
+    for i, (account, amount, time, arrival, _) in enumerate(rows):
+        tick = (arrival // interval) * interval
+        tops = [max((r[2] for r in rows if r[4] == p and r[3] < tick), default=None)
+                for p in partitions]
+        mark = None if None in tops else min(tops) - DELAY
+        hour = floor_hour(time)
+        if mark is not None and hour + HOUR <= mark:
+            late.append(i)
+            continue
+        if hour + HOUR > final:
+            continue
+        if (account, hour) not in sums:
+            sums[(account, hour)] = amount
+        elif amount is not None:
+            prev = sums[(account, hour)]
+            sums[(account, hour)] = amount if prev is None else prev + amount
+    return sums
+
+
+prow = st.tuples(st.integers(1, 2), st.integers(-50, 50), times, st.integers(0, 3000),
+                 st.integers(0, 2))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(prow, min_size=1, max_size=30))
+def test_partitioned_watermarks_match_replay(spark, rows):
+    df = spark.createDataFrame(
+        rows, "account_id bigint, amount bigint, transaction_time timestamp_ntz, arrival bigint, "
+              "partition int").withColumn("append_time", F.timestamp_millis("arrival"))
+    parts = sorted({r[4] for r in rows})
+    closures = wm.partitioned_hour_closures(df, parts, interval_ms=200)
+    got = {(r[0], r[1]): r[2]
+           for r in wm.stream_report(wm.mark_late_by_emission(df, closures)).collect()}
+    assert got == replay_partitioned(rows, 200)
