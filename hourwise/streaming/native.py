@@ -41,15 +41,38 @@ def hourly_totals_stream(rows: DataFrame, time_col: str = "transaction_time",
                          "amount"))
 
 
+# The report as Spark SQL over a watermarked view named ``transactions``.
+HOURLY_REPORT_SQL = """
+SELECT account_id,
+       CAST(window.start AS TIMESTAMP_NTZ) AS log_ts,
+       CAST(SUM(amount) AS BIGINT) AS amount
+FROM transactions
+GROUP BY account_id, window(event_time, '1 hour')"""
+
+
+def hourly_totals_stream_sql(rows: DataFrame, view: str = "transactions",
+                             time_col: str = "transaction_time",
+                             delay: str = "5 seconds") -> DataFrame:
+    """The same streaming totals written as SQL over a watermarked temporary view."""
+    with_event_time(rows, time_col, delay).createOrReplaceTempView(view)
+    return rows.sparkSession.sql(HOURLY_REPORT_SQL.replace("FROM transactions", f"FROM {view}"))
+
+
 def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
-          available_now: bool = False, interval: str = "1 second") -> StreamingQuery:
-    """Upsert each micro-batch of closed hours into ``table`` as batch (run_id, batch id)."""
+          available_now: bool = False, interval: str = "1 second",
+          use_sql: bool = False) -> StreamingQuery:
+    """Upsert each micro-batch of closed hours into ``table`` as batch (run_id, batch id).
+
+    ``use_sql`` builds the aggregation from :data:`HOURLY_REPORT_SQL` instead of
+    the DataFrame chain; the plan is the same.
+    """
     spark = rows.sparkSession
     configure(spark)
     previous = spark.conf.get(SINGLE_OPERATOR_LATENESS, None)
     spark.conf.set(SINGLE_OPERATOR_LATENESS, "false")
+    totals = hourly_totals_stream_sql(rows) if use_sql else hourly_totals_stream(rows)
     try:
-        writer = (hourly_totals_stream(rows).writeStream.outputMode("append")
+        writer = (totals.writeStream.outputMode("append")
                   .foreachBatch(lambda batch, batch_id: table.write_batch(batch, run_id, batch_id))
                   .option("checkpointLocation", checkpoint))
         writer = (writer.trigger(availableNow=True) if available_now

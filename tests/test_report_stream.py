@@ -79,12 +79,14 @@ def test_strict_mode_fails_on_a_malformed_payload(spark):
     assert "malformed" in str(err.value).lower() or isinstance(err.value, MalformedInputError)
 
 
-def test_native_watermark_stream_drops_rows_of_closed_hours(spark):
+@pytest.mark.parametrize("use_sql", [False, True])
+def test_native_watermark_stream_drops_rows_of_closed_hours(spark, use_sql):
     topic = scratch_dir(spark, "t-topic")
     table = ReportTable(spark, scratch_dir(spark, "t-report"))
     checkpoint = scratch_dir(spark, "t-ckpt")
     for step, payloads in enumerate(STEPS):
         stage(spark, topic, step, payloads)
         rows = topic_rows(spark, topic, name=None).where("reason is null")
-        report_job.drain(native.start(rows, table, checkpoint, 1, available_now=True), 300)
-    assert snapshot(table)[(1, 1)] == 37
+        query = native.start(rows, table, checkpoint, 1, available_now=True, use_sql=use_sql)
+        report_job.drain(query, 300)
+    assert snapshot(table) == {(1, 1): 37, (2, 1): 5, (1, 2): 1, (2, 2): 5}
