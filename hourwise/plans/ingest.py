@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourwise.operators import export
 from hourwise.operators.ingest import (landing_lines_decoded, malformed_rows,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourwise.operators import keyed_table as kt
 from hourwise.plans.backfills import HOURLY_REPORT_BACKFILL_SQL, hourly_rows_of_topic

@@ -14,9 +14,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs rely on to an existing session.
 
     Windows on TIMESTAMP values align to the session zone, so the zone is pinned
-    to UTC; reading zone-less event times as UTC is then a plain cast.
+    to UTC; reading zone-less event times as UTC is then a plain cast. ANSI
+    arithmetic makes a 64-bit overflow in a sum fail the job instead of
+    wrapping around.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     return spark
 
 

@@ -90,3 +90,32 @@ def test_native_watermark_stream_drops_rows_of_closed_hours(spark, use_sql):
         query = native.start(rows, table, checkpoint, 1, available_now=True, use_sql=use_sql)
         report_job.drain(query, 300)
     assert snapshot(table) == {(1, 1): 37, (2, 1): 5, (1, 2): 1, (2, 2): 5}
+
+
+def test_crash_between_files_and_commit_is_recovered(spark, monkeypatch):
+    topic = scratch_dir(spark, "t-topic")
+    for step, payloads in enumerate(STEPS):
+        stage(spark, topic, step, payloads)
+    clean = ReportTable(spark, scratch_dir(spark, "t-report"))
+    run_report(spark, topic_rows(spark, topic, name=None, max_files_per_trigger=2), clean, 1,
+               scratch_dir(spark, "t-ckpt"))
+
+    crashed = ReportTable(spark, scratch_dir(spark, "t-report"))
+    checkpoint = scratch_dir(spark, "t-ckpt")
+    real_commit = ReportTable.commit
+    calls = {"n": 0}
+
+    def flaky_commit(self, run_id, batch_id, state="completed"):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("lost the writer after its files were written")
+        return real_commit(self, run_id, batch_id, state)
+
+    monkeypatch.setattr(ReportTable, "commit", flaky_commit)
+    with pytest.raises(Exception):
+        run_report(spark, topic_rows(spark, topic, name=None, max_files_per_trigger=2), crashed,
+                   1, checkpoint)
+    monkeypatch.setattr(ReportTable, "commit", real_commit)
+    run_report(spark, topic_rows(spark, topic, name=None, max_files_per_trigger=2), crashed, 1,
+               checkpoint)
+    assert snapshot(crashed) == snapshot(clean) == {(1, 1): 37, (2, 1): 5, (1, 2): 1, (2, 2): 5}
