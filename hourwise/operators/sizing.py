@@ -18,5 +18,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     executor), counted, and broadcast only within the bound; beyond it the
     join falls back to a shuffle join.
     """
-    fixed = df.checkpoint(eager=True)
+    cached = df.persist()
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed

@@ -47,19 +47,20 @@ def hour_closures(rows: DataFrame, time_col: str = "transaction_time",
     ``closed_at`` is the least arrival after which the watermark is at or past
     the hour's end; null while the hour is still open.
     """
-    closers = (rows.where(F.col(time_col).isNotNull())
-                   .groupBy(_hour(F.col(time_col) - _delay(delay_seconds)).alias("boundary"))
-                   .agg(F.min(arrival_col).alias("first_arrival")))
-    hours = (rows.where(F.col(time_col).isNotNull())
-                 .groupBy(_hour(F.col(time_col)).alias("log_ts")).agg(F.lit(True).alias("is_hour"))
-                 .select((F.col("log_ts") + F.expr("INTERVAL 1 HOUR")).alias("boundary"),
-                         F.lit(None).cast(closers.schema["first_arrival"].dataType).alias("first_arrival"),
-                         "is_hour"))
-    table = (closers.withColumn("is_hour", F.lit(False))
-                    .unionByName(hours)
-                    .groupBy("boundary")
-                    .agg(F.min("first_arrival").alias("first_arrival"),
-                         F.max("is_hour").alias("is_hour")))
+    # One pass: every row adds the boundary up to which it closes hours (with
+    # its arrival) and the end of its own hour (marked as an hour to report).
+    arrival_type = rows.schema[arrival_col].dataType
+    entries = F.array(
+        F.struct(_hour(F.col(time_col) - _delay(delay_seconds)).alias("boundary"),
+                 F.col(arrival_col).alias("first_arrival"), F.lit(False).alias("is_hour")),
+        F.struct((_hour(F.col(time_col)) + F.expr("INTERVAL 1 HOUR")).alias("boundary"),
+                 F.lit(None).cast(arrival_type).alias("first_arrival"),
+                 F.lit(True).alias("is_hour")))
+    table = (rows.where(F.col(time_col).isNotNull())
+                 .select(F.inline(entries))
+                 .groupBy("boundary")
+                 .agg(F.min("first_arrival").alias("first_arrival"),
+                      F.max("is_hour").alias("is_hour")))
     # Suffix minimum over the small per-hour table (one row per distinct hour).
     later = Window.orderBy(F.col("boundary").desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (table.withColumn("closed_at", F.min("first_arrival").over(later))
