@@ -22,3 +22,17 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     fixed = cached.checkpoint(eager=True)
     cached.unpersist()
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint folder and read it back.
+
+    For derived rows that a job reads several times: later reads scan the
+    narrow written table (with column pruning and filter pushdown) instead of
+    recomputing it from raw input, and the table survives executor loss.
+    """
+    from hourwise.session import scratch_dir
+
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourwise.functions.timecols import hour_start
+from hourwise.operators.sizing import small_side
 
 DELAY_SECONDS = 5
 
@@ -115,8 +116,9 @@ def arrival_watermarks(rows: DataFrame, time_col: str = "transaction_time",
     keyed = rows.withColumn("block", _block(F.col(arrival_col), dtype))
     per_block = keyed.groupBy("block").agg(F.max(time_col).alias("block_top"))
     if only_for is not None:
-        wanted = (only_for.select(_block(F.col(arrival_col), dtype).alias("block"))
-                          .distinct())
+        # One row per arrival block that holds a wanted row: bounded by the span.
+        wanted = small_side(only_for.select(_block(F.col(arrival_col), dtype).alias("block"))
+                                    .distinct())
         keyed = keyed.join(wanted, "block", "left_semi")
     per_arrival = (keyed.groupBy("block", arrival_col)
                         .agg(F.max(time_col).alias("top")))

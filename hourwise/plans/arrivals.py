@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.timecols import epoch_millis
 from hourwise.operators import watermark as wm
 from hourwise.operators.windows import hourly_totals
-from hourwise.operators.sizing import small_side
+from hourwise.operators.sizing import small_side, stored
 from hourwise.plans.common import VALID_MESSAGES_SQL, valid_messages
 
 
@@ -83,28 +83,30 @@ FROM g, fin""")
 
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_messages(spark, folder).select(
-        "partition", "offset", "account_id", "amount", "transaction_time", "append_time")
+    """Valid rows of the topic with their arrival, decoded once and stored for the job."""
+    return stored(valid_messages(spark, folder).select(
+        "partition", "offset", "account_id", "amount", "transaction_time", "append_time"),
+        "arrivals")
 
 
-def _marked(spark: SparkSession, folder: str):
-    rows = _arrivals(spark, folder)
+def _marked(rows: DataFrame):
     closures = small_side(wm.hour_closures(rows))
     return wm.mark_late(rows, closures), closures
 
 
 def watermark_close(spark: SparkSession, folder: str) -> DataFrame:
     """Emitted report rows with the arrival time at which their hour closed."""
-    marked, closures = _marked(spark, folder)
+    marked, closures = _marked(_arrivals(spark, folder))
     return wm.stream_report(marked).join(closures, "log_ts").select(
         "account_id", "log_ts", "amount", F.col("closed_at"))
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows dropped because their hour had closed, with the watermark they met."""
-    marked, _ = _marked(spark, folder)
+    rows = _arrivals(spark, folder)
+    marked, _ = _marked(rows)
     late = marked.where("late")
-    marks = wm.arrival_watermarks(_arrivals(spark, folder), only_for=late)
+    marks = wm.arrival_watermarks(rows, only_for=late)
     return late.join(marks, "append_time").select(
         "partition", "offset", "account_id", "amount", "transaction_time", "append_time",
         F.col("watermark").cast("timestamp_ntz").alias("watermark"))
@@ -117,7 +119,7 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     1/10,000), so an hour with a great many rows is summarised by partial
     aggregation instead of being sorted in one task.
     """
-    marked, _ = _marked(spark, folder)
+    marked, _ = _marked(_arrivals(spark, folder))
     delay = (epoch_millis("append_time") - epoch_millis("transaction_time")).cast("double")
     return (marked.groupBy("log_ts")
                   .agg(F.count(F.lit(1)).alias("rows"),
@@ -130,7 +132,7 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival minute: valid rows, rows dropped late and the watermark reached."""
-    marked, _ = _marked(spark, folder)
+    marked, _ = _marked(_arrivals(spark, folder))
     timeline = wm.watermark_by_minute(marked)
     return timeline.select("minute", "valid_rows", "late_rows",
                            F.col("watermark").cast("timestamp_ntz").alias("watermark"))
@@ -142,7 +144,7 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     status: ``closed`` (the stream emitted the hour), ``open`` (the hour ends
     after the final watermark) or ``dropped`` (every row of it came late).
     """
-    marked, _ = _marked(spark, folder)
+    marked, _ = _marked(_arrivals(spark, folder))
     per_key = (marked.groupBy("account_id", "log_ts")
                      .agg(F.sum("amount").cast("bigint").alias("batch_amount"),
                           F.sum(F.when(~F.col("late"), F.col("amount"))).cast("bigint")
