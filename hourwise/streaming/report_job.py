@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hourwise import schemas
@@ -37,16 +38,12 @@ from hourwise.operators.ingest import MalformedInputError
 from hourwise.operators.keyed_table import ReportTable, RunExistsError
 from hourwise.operators.watermark import DELAY_SECONDS, hour_closures, mark_late
 from hourwise.session import configure
+from hourwise.sources.messages import payload_text
 from hourwise.sources.tables import read_or_empty
 
 STATE_DIR = "hour_sums"
 
 
-def _top_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("top", T.TimestampNTZType())])
-
-
 def _ntz_literal(value):
     """A zone-less literal from a collected TIMESTAMP_NTZ value (a naive datetime)."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -80,18 +77,25 @@ class HourlyReportJob:
         return f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind={kind}/v={version}"
 
     def load_state(self, spark: SparkSession, version: int):
-        """(greatest event time so far, open sums DataFrame) after batch ``version``."""
+        """(event-time marks, open sums DataFrame) saved after batch ``version``.
+
+        The marks are the greatest event time so far (``top``), the latest
+        arrival seen (``last_arrival``, as a number) and the greatest event
+        time among rows that arrived strictly before it (``top_before_last``).
+        """
         if version < 0:
-            return None, spark.createDataFrame([], schemas.REPORT)
-        top = read_or_empty(spark, self._state_path("top", version), _top_schema()).collect()
-        if not top:
+            return {"top": None, "top_before_last": None, "last_arrival": None}, \
+                spark.createDataFrame([], schemas.REPORT)
+        marks = read_or_empty(spark, self._state_path("top", version), _marks_schema()).collect()
+        if not marks:
             raise RuntimeError(f"state of batch {version} is missing below {self.checkpoint}")
         sums = spark.read.schema(schemas.REPORT).parquet(self._state_path("open", version))
-        return top[0]["top"], sums
+        return marks[0].asDict(), sums
 
-    def _save_state(self, spark: SparkSession, version: int, top, sums: DataFrame) -> None:
+    def _save_state(self, spark: SparkSession, version: int, marks: dict, sums: DataFrame) -> None:
         sums.write.mode("overwrite").parquet(self._state_path("open", version))
-        (spark.createDataFrame([(top,)], _top_schema())
+        row = (marks["top"], marks["top_before_last"], marks["last_arrival"])
+        (spark.createDataFrame([row], _marks_schema())
               .coalesce(1).write.mode("overwrite").parquet(self._state_path("top", version)))
 
     def open_state(self, spark: SparkSession) -> DataFrame:
@@ -123,19 +127,27 @@ class HourlyReportJob:
                       .write.mode("overwrite")
                       .parquet(f"{self.quarantine_path}/run_id={self.run_id}/batch_id={batch_id}"))
         rows = (batch.where(F.col("reason").isNull())
-                     .select("account_id", "amount", "transaction_time", self.arrival_col))
-        prior_top, prior_open = self.load_state(spark, batch_id - 1)
-        batch_top = rows.agg(F.max("transaction_time")).collect()[0][0]
-        tops = [t for t in (prior_top, batch_top) if t is not None]
-        top = max(tops) if tops else None
+                     .select("account_id", "amount", "transaction_time", self.arrival_col)
+                     .withColumn("_arrival_n", _arrival_number(batch, self.arrival_col)))
+        prior, prior_open = self.load_state(spark, batch_id - 1)
+        marks = _advance_marks(rows, prior)
 
         marked = mark_late(rows, hour_closures(rows, arrival_col=self.arrival_col,
                                                delay_seconds=self.delay_seconds),
                            arrival_col=self.arrival_col)
         late = F.col("late")
-        if prior_top is not None:
-            prior_mark = _ntz_literal(prior_top) - _delay(self.delay_seconds)
-            late = late | (F.col("log_ts") + F.expr("INTERVAL 1 HOUR") <= prior_mark)
+        if prior["last_arrival"] is not None:
+            # Rows of earlier batches arrived before this batch, except those that
+            # share the latest arrival seen so far: they arrive together with it.
+            def seen_before(value):
+                if value is None:
+                    return F.lit(None).cast("timestamp_ntz")
+                return _ntz_literal(value) - _delay(self.delay_seconds)
+            prior_mark = (F.when(F.col("_arrival_n") == F.lit(prior["last_arrival"]),
+                                 seen_before(prior["top_before_last"]))
+                           .otherwise(seen_before(prior["top"])))
+            late = late | F.coalesce(
+                F.col("log_ts") + F.expr("INTERVAL 1 HOUR") <= prior_mark, F.lit(False))
         partial = (marked.where(~late)
                          .groupBy("account_id", "log_ts")
                          .agg(F.sum("amount").cast("bigint").alias("amount")))
@@ -144,20 +156,57 @@ class HourlyReportJob:
                             .agg(F.sum("amount").cast("bigint").alias("amount"))
                             .persist())
         try:
-            if top is None:
+            if marks["top"] is None:
                 closed_flag = F.lit(False)
             else:
-                mark = _ntz_literal(top) - _delay(self.delay_seconds)
+                mark = _ntz_literal(marks["top"]) - _delay(self.delay_seconds)
                 closed_flag = F.col("log_ts") + F.expr("INTERVAL 1 HOUR") <= mark
             self.table.write_batch(merged.where(closed_flag), self.run_id, batch_id)
-            self._save_state(spark, batch_id, top, merged.where(~closed_flag))
+            self._save_state(spark, batch_id, marks, merged.where(~closed_flag))
         finally:
             merged.unpersist()
 
 
-def _versions_schema():
-    from pyspark.sql import types as T
+def _arrival_number(df: DataFrame, arrival_col: str):
+    """The arrival key as a long (microseconds for times), for exact literals."""
+    dtype = df.schema[arrival_col].dataType
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(arrival_col))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.unix_micros(F.col(arrival_col).cast("timestamp"))
+    return F.col(arrival_col).cast("long")
+
+
+def _newer(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
+def _advance_marks(rows: DataFrame, prior: dict) -> dict:
+    """Event-time marks after adding the batch ``rows`` (arrivals follow prior batches)."""
+    stats = rows.agg(F.max("transaction_time").alias("top"),
+                     F.max("_arrival_n").alias("last")).collect()[0]
+    if stats["last"] is None:
+        return dict(prior)
+    last = _newer(prior["last_arrival"], stats["last"])
+    before_last = (rows.where(F.col("_arrival_n") < F.lit(last))
+                       .agg(F.max("transaction_time")).collect()[0][0])
+    if prior["last_arrival"] is None or last > prior["last_arrival"]:
+        carried = prior["top"]
+    else:
+        carried = prior["top_before_last"]
+    return {"top": _newer(prior["top"], stats["top"]),
+            "top_before_last": _newer(carried, before_last),
+            "last_arrival": last}
+
+
+def _marks_schema():
     return T.StructType([T.StructField("top", T.TimestampNTZType()),
+                         T.StructField("top_before_last", T.TimestampNTZType()),
+                         T.StructField("last_arrival", T.LongType())])
+
+
+def _versions_schema():
+    return T.StructType([T.StructField("last_arrival", T.LongType()),
                          T.StructField("v", T.LongType())])
 
 
@@ -170,8 +219,14 @@ def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def decoded_message_rows(decoded: DataFrame) -> DataFrame:
-    """Columns the job needs from decoded messages (see ``decode_messages``)."""
-    return decoded.select("partition", "offset", F.col("value").cast("string").alias("value"),
+    """Columns the job needs from decoded messages (see ``decode_messages``).
+
+    The payload is kept (as text) only for malformed messages, which go to the
+    quarantine; valid rows travel with their typed fields alone.
+    """
+    return decoded.select("partition", "offset",
+                          F.when(F.col("reason").isNotNull(),
+                                 payload_text("value")).alias("value"),
                           "account_id", "amount", "transaction_time", "reason", "append_time")
 
 

@@ -119,3 +119,21 @@ def test_crash_between_files_and_commit_is_recovered(spark, monkeypatch):
     run_report(spark, topic_rows(spark, topic, name=None, max_files_per_trigger=2), crashed, 1,
                checkpoint)
     assert snapshot(crashed) == snapshot(clean) == {(1, 1): 37, (2, 1): 5, (1, 2): 1, (2, 2): 5}
+
+
+def test_rows_arriving_together_never_close_each_others_hour(spark):
+    """One arrival group split over two batches counts as one arrival."""
+    topic = scratch_dir(spark, "t-topic")
+    same = T + dt.timedelta(minutes=1)
+    messages(spark, ["1,1,2000-01-01 02:00:05", "1,1,2000-01-01 04:00:00"],
+             arrivals=[same, same]).coalesce(1).write.parquet(f"{topic}/a")
+    messages(spark, ["2,7,2000-01-01 01:30:00"], arrivals=[same]).write.parquet(f"{topic}/b")
+    messages(spark, ["3,9,2000-01-01 01:40:00"],
+             arrivals=[same + dt.timedelta(seconds=1)]).write.parquet(f"{topic}/c")
+    split = ReportTable(spark, scratch_dir(spark, "t-report"))
+    run_report(spark, topic_rows(spark, topic, name=None, max_files_per_trigger=1), split, 1,
+               scratch_dir(spark, "t-ckpt"))
+    whole = ReportTable(spark, scratch_dir(spark, "t-report"))
+    run_report(spark, topic_rows(spark, topic, name=None), whole, 1, scratch_dir(spark, "t-ckpt"))
+    assert snapshot(split) == snapshot(whole) == {(2, 1): 7, (1, 2): 1}
+    assert len(split.commits().collect()) >= 1
