@@ -140,20 +140,30 @@ def native_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     return table.snapshot()
 
 
-def message_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every retained message, read as a stream from the earliest offset into a table."""
-    session(spark)
-    sink = scratch_dir(spark, "scan")
-    query = (scan_columns(folder_stream(spark, folder))
+def scan_messages(spark: SparkSession, messages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Drain a message stream into a Parquet table at ``sink``; return the table.
+
+    The file sink commits each micro-batch in its own log, and the checkpoint
+    keeps the read position, so a stopped and restarted scan lists every
+    message exactly once.
+    """
+    query = (scan_columns(messages)
              .writeStream.format("parquet")
              .option("path", sink)
-             .option("checkpointLocation", f"{sink}-ckpt")
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     report_job.drain(query, DRAIN_TIMEOUT_SECONDS)
     return spark.read.schema(scan_schema()).parquet(sink)
 
 
+def message_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every retained message, read as a stream from the earliest offset into a table."""
+    session(spark)
+    sink = scratch_dir(spark, "scan")
+    return scan_messages(spark, folder_stream(spark, folder), sink, f"{sink}-ckpt")
+
+
 def scan_schema():
     from pyspark.sql import types as T
     return T.StructType([

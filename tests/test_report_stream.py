@@ -137,3 +137,23 @@ def test_rows_arriving_together_never_close_each_others_hour(spark):
     run_report(spark, topic_rows(spark, topic, name=None), whole, 1, scratch_dir(spark, "t-ckpt"))
     assert snapshot(split) == snapshot(whole) == {(2, 1): 7, (1, 2): 1}
     assert len(split.commits().collect()) >= 1
+
+
+def test_scan_lists_every_message_once_across_a_restart(spark):
+    from hourwise.plans.streams import scan_messages
+    from hourwise.sources.messages import folder_stream
+
+    topic = scratch_dir(spark, "t-topic")
+    sink = scratch_dir(spark, "t-scan")
+    key = (5).to_bytes(8, "big", signed=True)
+    messages(spark, ["a", None, b"\xff1"], keys=[key, None, b"\x01"]).write.parquet(f"{topic}/a")
+    first = scan_messages(spark, folder_stream(spark, topic, None), sink, f"{sink}-ckpt").count()
+    from pyspark.sql import functions as F
+
+    messages(spark, ["b", "c"]).withColumn("partition", F.lit(1)).write.parquet(f"{topic}/b")
+    rows = scan_messages(spark, folder_stream(spark, topic, None), sink, f"{sink}-ckpt").collect()
+    assert first == 3 and len(rows) == 5
+    got = sorted(((r["partition"], r["offset"], r["key_account"], r["value"]) for r in rows),
+                 key=str)
+    assert got == sorted([(0, 100, 5, "a"), (0, 101, None, None), (0, 102, None, "\ufffd1"),
+                          (1, 100, None, "b"), (1, 101, None, "c")], key=str)
