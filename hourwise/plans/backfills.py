@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourwise import schemas
-from hourwise.operators.ingest import (archive_quarantine, archive_transactions,
-                                       quarantine_from_messages)
+from hourwise.operators.ingest import archive_quarantine, archive_transactions
 from hourwise.operators.keyed_table import ReportTable
 from hourwise.operators.windows import hourly_totals
+from hourwise.operators.sizing import stored
 from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, VALID_MESSAGES_SQL,
-                                   events_as_transactions, messages, session,
+                                   decoded_messages, events_as_transactions, session,
                                    stored_report_table, valid_messages)
+from hourwise.sources.messages import payload_text
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
 
@@ -55,11 +57,19 @@ def write_as_new_run(table: ReportTable, rows: DataFrame) -> DataFrame:
 
 
 def hourly_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute the report over the whole topic and write it as a new run."""
-    quarantine_from_messages(messages(spark, folder)).write.parquet(
-        scratch_dir(spark, "backfill-quarantine"))
+    """Recompute the report over the whole topic and write it as a new run.
+
+    The topic is decoded once into a narrow stored table (typed fields, and
+    the payload only for malformed messages); the quarantine and the totals
+    are both read from it.
+    """
+    decoded = stored(decoded_messages(spark, folder).select(
+        "partition", "offset", "valid", "account_id", "amount", "transaction_time", "reason",
+        F.when(~F.col("valid"), payload_text("value")).alias("value")), "decoded-topic")
+    (decoded.where(~F.col("valid")).select("partition", "offset", "value", "reason")
+            .write.parquet(scratch_dir(spark, "backfill-quarantine")))
     table = stored_report_table(spark, folder, "report-backfill")
-    return write_as_new_run(table, hourly_rows_of_topic(spark, folder))
+    return write_as_new_run(table, hourly_totals(decoded.where(F.col("valid"))))
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
