@@ -73,13 +73,13 @@ def test_generator_matches_its_definition(spark, block_rows):
     assert rows[:3] == [(0, 1, 699, dt.datetime(2000, 1, 1, 1, 0, 0)),
                         (1, 2, 732, dt.datetime(2000, 1, 1, 1, 5, 34)),
                         (2, 3, 506, dt.datetime(2000, 1, 1, 1, 11, 6))]
-    reference = duckdb.sql("""
+    expected = duckdb.sql("""
         SELECT id, id % 5 + 1, ('0x' || substr(md5('42:amount:' || id), 1, 8))::BIGINT % 1000,
                TIMESTAMP '2000-01-01 01:00:00' + to_seconds((sum(CASE WHEN id = 0 THEN 0
                  ELSE 301 + ('0x' || substr(md5('42:gap:' || id), 1, 8))::BIGINT % 58 END)
                  OVER (ORDER BY id))::BIGINT)
         FROM range(10000) t(id) ORDER BY id""").fetchall()
-    assert rows == [tuple(r) for r in reference]
+    assert rows == [tuple(r) for r in expected]
     per_hour = (gen.groupBy(F.date_trunc("hour", "transaction_time").alias("h")).count()
                    .orderBy("h").collect())
     assert all(10 <= r["count"] <= 12 for r in per_hour[1:-1])

@@ -18,7 +18,7 @@ def floor_hour(t):
 
 
 def replay(rows):
-    """Row-by-row reference: rows are (account, amount, time, arrival)."""
+    """Row-by-row replay: rows are (account, amount, time, arrival)."""
     late, marks, top = set(), {}, None
     for a in sorted({r[3] for r in rows}):
         group = [i for i, r in enumerate(rows) if r[3] == a]
@@ -93,7 +93,7 @@ def test_matches_row_by_row_replay(spark, rows):
 
 
 def replay_partitioned(rows, interval):
-    """Row-by-row reference for per-partition periodic watermarks.
+    """Row-by-row replay of per-partition periodic watermarks.
 
     rows are (account, amount, time, arrival_ms, partition); emissions happen at
     multiples of ``interval`` ms and reflect rows that arrived strictly before.
