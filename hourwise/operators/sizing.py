@@ -18,6 +18,9 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     executor), counted, and broadcast only within the bound; beyond it the
     join falls back to a shuffle join.
     """
+    from hourwise.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     cached = df.persist()
     fixed = cached.checkpoint(eager=True)
     cached.unpersist()

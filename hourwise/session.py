@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their outputs, state and written tables below it so that they
-    survive the loss of any executor. Raises if the session names no folder.
+    survive the loss of any executor. On a cluster the folder must be named;
+    only a ``local[...]`` session, where one machine is the whole cluster, gets
+    a fresh local folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -35,6 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hourwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
