@@ -200,16 +200,35 @@ class ReportTable:
         top = self.commits().agg(F.max("run_id")).collect()[0][0]
         return 1 if top is None else int(top) + 1
 
+    def _base_has(self, frame: DataFrame | None, condition) -> bool:
+        return frame is not None and frame.where(condition).limit(1).count() > 0
+
     def has_run(self, run_id: int) -> bool:
-        """Whether any row or commit of ``run_id`` exists."""
-        in_commits = self.commits().where(F.col("run_id") == run_id).limit(1).count() > 0
-        return in_commits or self.log().where(F.col("run_id") == run_id).limit(1).count() > 0
+        """Whether any row or commit of ``run_id`` exists.
+
+        Reads only that run's folders, not the whole table.
+        """
+        in_run = F.col("run_id") == run_id
+        own = [read_or_empty(self.spark, f"{root}/run_id={run_id}", schema)
+               for root, schema in ((self.commits_path, schemas.REPORT_COMMITS),
+                                    (self.log_path, schemas.REPORT))]
+        return (any(df.limit(1).count() > 0 for df in own)
+                or self._base_has(self.base_commits, in_run)
+                or self._base_has(self.base_log, in_run))
 
     def is_committed(self, run_id: int, batch_id: int) -> bool:
-        return (self.commits()
-                    .where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)
-                           & (F.col("state") == COMPLETED))
-                    .limit(1).count() > 0)
+        """Whether batch ``(run_id, batch_id)`` has a completed commit.
+
+        Reads only that batch's commit record, so the check costs the same
+        however many batches the table holds.
+        """
+        own = read_or_empty(self.spark, f"{self.commits_path}/run_id={run_id}/batch_id={batch_id}",
+                            schemas.REPORT_COMMITS)
+        done = F.col("state") == COMPLETED
+        return (own.where(done).limit(1).count() > 0
+                or self._base_has(self.base_commits,
+                                  (F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)
+                                  & done))
 
     def batch_path(self, run_id: int, batch_id: int) -> str:
         return f"{self.log_path}/run_id={run_id}/batch_id={batch_id}"

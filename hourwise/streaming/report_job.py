@@ -4,8 +4,9 @@ Reads the transaction topic (or a landing folder) from the start, decodes CSV
 strictly, sums amounts per account and event-time hour under a 5-second
 watermark, and upserts each closed hour into the keyed report table, one
 commit per micro-batch. Spark's checkpoint keeps the source offsets; the job
-keeps the open hourly sums and the greatest event time seen, versioned by
-batch id, in the same checkpoint folder.
+keeps the open hourly sums, the greatest event time seen and the latest
+arrival (with the greatest event time strictly before it), versioned by batch
+id, in the same checkpoint folder.
 
 Why ``foreachBatch`` and not ``withWatermark``: Spark moves its watermark only
 between micro-batches, so a row arriving inside a batch after a row that
@@ -274,13 +275,16 @@ def main(argv: list[str] | None = None) -> None:
 
     Example::
 
-        spark-submit -m hourwise.streaming.report_job --bootstrap broker:9092 \\
-            --table /shared/reports --checkpoint /shared/ckpt/report --run-id 1 --checkpointing
+        spark-submit --py-files hourwise.zip hourwise/streaming/report_job.py \\
+            --bootstrap broker:9092 --table /shared/reports \\
+            --checkpoint /shared/ckpt/report --run-id 1 --checkpointing
     """
     parser = argparse.ArgumentParser(description="Hourly per-account transaction report")
     src = parser.add_mutually_exclusive_group(required=True)
     src.add_argument("--bootstrap", help="Kafka bootstrap servers")
     src.add_argument("--messages-folder", help="folder of message Parquet files")
+    parser.add_argument("--messages-table", default=None,
+                        help="read only <name>.parquet in the messages folder")
     parser.add_argument("--topic", default="transactions")
     parser.add_argument("--table", required=True, help="report table folder")
     parser.add_argument("--checkpoint", required=True)
@@ -297,7 +301,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configure(SparkSession.builder.appName("hourly-report").getOrCreate())
     raw = (kafka_stream(spark, args.bootstrap, args.topic) if args.bootstrap
-           else folder_stream(spark, args.messages_folder))
+           else folder_stream(spark, args.messages_folder, args.messages_table))
     rows = decoded_message_rows(decode_messages(raw))
     query = start(rows, ReportTable(spark, args.table), args.checkpoint, args.run_id,
                   available_now=args.available_now,
