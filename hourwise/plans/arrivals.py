@@ -112,19 +112,24 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.col("watermark").cast("timestamp_ntz").alias("watermark"))
 
 
+# Accuracy of the delay quantiles: relative rank error 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 1000
+
+
 def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per event hour: rows, rows dropped late, and median and p99 arrival delay (ms).
 
-    Quantiles come from Spark's mergeable quantile sketch (relative rank error
-    1/10,000), so an hour with a great many rows is summarised by partial
-    aggregation instead of being sorted in one task.
+    Quantiles come from Spark's mergeable quantile sketch with a relative
+    rank error of 1/1,000 (ten times inside a ±1% rank band), so an hour with
+    a great many rows is summarised by partial aggregation instead of being
+    sorted in one task, and each sketch stays small.
     """
     marked, _ = _marked(_arrivals(spark, folder))
     delay = (epoch_millis("append_time") - epoch_millis("transaction_time")).cast("double")
     return (marked.groupBy("log_ts")
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if("late").alias("late_rows"),
-                       F.percentile_approx(delay, [0.5, 0.99], 10000).alias("q"))
+                       F.percentile_approx(delay, [0.5, 0.99], QUANTILE_ACCURACY).alias("q"))
                   .select("log_ts", "rows", "late_rows",
                           F.col("q")[0].cast("double").alias("p50_delay_ms"),
                           F.col("q")[1].cast("double").alias("p99_delay_ms")))
