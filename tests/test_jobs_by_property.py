@@ -84,3 +84,32 @@ def test_report_plan_has_one_shuffle_and_no_python(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_snapshot_broadcasts_the_commit_log_and_shuffles_once(spark, data_dir):
+    from hourwise.plans import report_table
+
+    plan = _plan(report_table.committed_snapshot(spark, os.path.join(data_dir, "sf0.01")))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert plan.count("Exchange hashpartitioning(account_id") == 1
+
+
+def test_resend_audit_shuffles_hashes_before_payloads(spark, data_dir):
+    from hourwise.plans import audits
+
+    plan = _plan(audits.duplicate_resend_audit(spark, os.path.join(data_dir, "sf0.01")))
+    first = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("h1" in line and "h2" in line and "value" not in line for line in first)
+
+
+def test_late_marking_broadcasts_the_checked_hour_table(spark, data_dir):
+    plan = _plan(arrivals.stream_batch_reconciliation(spark, os.path.join(data_dir, "sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
