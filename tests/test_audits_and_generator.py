@@ -83,3 +83,16 @@ def test_generator_matches_its_definition(spark, block_rows):
     per_hour = (gen.groupBy(F.date_trunc("hour", "transaction_time").alias("h")).count()
                    .orderBy("h").collect())
     assert all(10 <= r["count"] <= 12 for r in per_hour[1:-1])
+
+
+def test_message_folder_keeps_each_account_in_one_bucket(spark):
+    from hourwise.operators.export import to_messages, write_messages_to_folder
+    from hourwise.session import scratch_dir
+
+    rows = generate_transactions(spark, 5000, accounts=37)
+    target = scratch_dir(spark, "t-messages")
+    write_messages_to_folder(to_messages(rows), target, buckets=8, spread=4)
+    written = spark.read.parquet(target)
+    assert written.count() == 5000
+    per_key = written.groupBy("key").agg(F.countDistinct("bucket").alias("n")).collect()
+    assert len(per_key) == 37 and all(r["n"] == 1 for r in per_key)
