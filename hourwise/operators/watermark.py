@@ -13,8 +13,10 @@ rows whose ``floor_hour(event_time - delay)`` is at or after the hour's end:
 a suffix minimum over the per-hour table. A row is late exactly when its hour
 closed at an arrival strictly before its own. The per-hour table has one row
 per distinct event hour, so its size follows the covered time span, not the
-row count; it is joined back to the rows with a shuffle join that adaptive
-execution turns into a broadcast once its measured size is small.
+row count. Batch jobs materialize it and broadcast it after counting it
+(:func:`hourwise.operators.sizing.small_side`); without that, adaptive
+execution still turns the join into a broadcast once it has measured the
+table.
 
 Arrival keys may be timestamps (broker append time, file modification time)
 or integers (an ordered id).
