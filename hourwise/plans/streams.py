@@ -91,7 +91,7 @@ def events_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_rows(spark: SparkSession, landing_folder: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, glob: str = "*.csv") -> DataFrame:
     """CSV files landing below ``landing_folder`` as a stream of decoded lines.
 
     Arrival is the file's modification time, so all lines of a file arrive
@@ -100,19 +100,20 @@ def landing_rows(spark: SparkSession, landing_folder: str,
     from hourwise.operators.ingest import landing_lines_decoded
     from hourwise.sources.landing import landing_stream
 
-    lines = landing_stream(session(spark), landing_folder, max_files_per_trigger)
-    return (landing_lines_decoded(lines.withColumn("line_no", F.lit(None).cast("bigint")))
-            .select("path", "value", "account_id", "amount", "transaction_time", "reason",
-                    "file_mtime"))
+    lines = landing_stream(session(spark), landing_folder, max_files_per_trigger, glob=glob)
+    return (landing_lines_decoded(lines)
+            .select("path", "line_no", "value", "account_id", "amount", "transaction_time",
+                    "reason", "file_mtime"))
 
 
 def run_landing_report(spark: SparkSession, landing_folder: str, table: ReportTable,
-                       run_id: int, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> report_job.HourlyReportJob:
-    """Drain the landing folder through the report job; bad lines go to quarantine."""
-    return run_report(spark, landing_rows(spark, landing_folder, max_files_per_trigger), table,
-                      run_id, checkpoint, arrival_col="file_mtime",
-                      quarantine_cols=("path", "value", "reason"))
+                       run_id: int, checkpoint: str, max_files_per_trigger: int | None = None,
+                       glob: str = "*.csv") -> report_job.HourlyReportJob:
+    """Drain the landing folder through the report job; bad lines go to quarantine
+    with their path and line number."""
+    return run_report(spark, landing_rows(spark, landing_folder, max_files_per_trigger, glob),
+                      table, run_id, checkpoint, arrival_col="file_mtime",
+                      quarantine_cols=("path", "line_no", "value", "reason"))
 
 
 def events_closed_stream(spark: SparkSession, folder: str) -> DataFrame:

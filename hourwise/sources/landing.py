@@ -1,29 +1,64 @@
 """CSV files landed in a folder: one transaction per line.
 
-Files are read as text split on LF only, so a CR before the LF stays part of the
-line and is handled by the ingest rule. A file's modification time orders its
-arrival; Spark's file source picks up new files in that order.
+By default each landed file is read whole (Spark's ``binaryFile`` source) and
+split into lines on LF in Spark, so every byte of a line is kept, including a
+byte-order mark at the start of a file or a CR before the LF, and each line
+gets its 1-based number. A file is one row, so this suits landing files of up
+to a few hundred megabytes. For larger files ``whole_files=False`` uses the
+line reader, which splits files across tasks but drops a byte-order mark at
+the start of a file and gives no line numbers.
+
+A file's modification time orders its arrival; Spark's file source picks up
+new files in that order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Columns of Spark's binaryFile source.
+WHOLE_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Split whole files (path, modification time, content) into numbered lines.
+
+    A final LF ends the last line rather than starting an empty one.
+    """
+    text = F.col("content").cast("string")
+    parts = files.select("path", F.col("modificationTime").alias("file_mtime"),
+                         F.posexplode(F.split(text, "\n", -1)).alias("pos", "value"),
+                         F.size(F.split(text, "\n", -1)).alias("n"))
+    return (parts.where(~((F.col("pos") == F.col("n") - 1) & (F.col("value") == "")))
+                 .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                         "value", "file_mtime"))
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the lines of files landing below ``folder``, one file per trigger by default.
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1,
+                   glob: str = "*.csv", whole_files: bool = True) -> DataFrame:
+    """Stream the lines of files landing below ``folder``, oldest file first.
 
-    Output columns: path, value (the line without its LF) and file_mtime.
+    Output columns: path, line_no (null with ``whole_files=False``), value
+    (the line without its LF) and file_mtime.
     """
-    reader = (spark.readStream.format("text")
-              .option("lineSep", "\n")
-              .option("recursiveFileLookup", "true"))
+    reader = (spark.readStream
+              .option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(folder)
+    if whole_files:
+        return lines_of_files(reader.format("binaryFile").schema(WHOLE_FILE).load(folder))
+    df = reader.format("text").option("lineSep", "\n").load(folder)
     return df.select(
         F.col("_metadata.file_path").alias("path"),
+        F.lit(None).cast("bigint").alias("line_no"),
         "value",
         F.col("_metadata.file_modification_time").alias("file_mtime"),
     )

@@ -157,3 +157,23 @@ def test_scan_lists_every_message_once_across_a_restart(spark):
                  key=str)
     assert got == sorted([(0, 100, 5, "a"), (0, 101, None, None), (0, 102, None, "\ufffd1"),
                           (1, 100, None, "b"), (1, 101, None, "c")], key=str)
+
+
+def test_landed_file_keeps_its_byte_order_mark_and_line_numbers(spark):
+    import os
+
+    from hourwise.plans.streams import run_landing_report
+
+    folder = scratch_dir(spark, "t-landing")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    # Made-up landed file: a byte-order mark on line 1, a CR line, a blank line.
+    with open(os.path.join(local, "a.csv"), "wb") as out:
+        out.write("﻿1,5,2000-01-01 01:00:00\n2,6,2000-01-01 01:00:00\r\n  \n"
+                  "3,7,2000-01-01 03:00:00\n".encode("utf-8"))
+    table = ReportTable(spark, scratch_dir(spark, "t-report"))
+    checkpoint = scratch_dir(spark, "t-ckpt")
+    run_landing_report(spark, folder, table, 1, checkpoint)
+    assert snapshot(table) == {(2, 1): 6}
+    bad = spark.read.parquet(f"{checkpoint}-quarantine").collect()
+    assert [(r["line_no"], r["value"]) for r in bad] == [(1, "﻿1,5,2000-01-01 01:00:00")]
