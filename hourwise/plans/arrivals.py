@@ -182,6 +182,7 @@ def per_partition_watermark_report(spark: SparkSession, folder: str,
     before its arrival has closed its hour. Same columns as the report.
     """
     rows = _arrivals(spark, folder)
+    # The topic's partition ids: as many as the topic has partitions, not rows.
     partitions = [r[0] for r in rows.select("partition").distinct().collect()]
     closures = small_side(wm.partitioned_hour_closures(rows, partitions,
                                                        interval_ms=interval_ms))
