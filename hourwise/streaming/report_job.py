@@ -6,7 +6,7 @@ watermark, and upserts each closed hour into the keyed report table, one
 commit per micro-batch. Spark's checkpoint keeps the source offsets; the job
 keeps the open hourly sums, the greatest event time seen and the latest
 arrival (with the greatest event time strictly before it), versioned by batch
-id, in the same checkpoint folder.
+id in a small ring of slots, in the same checkpoint folder.
 
 Why ``foreachBatch`` and not ``withWatermark``: Spark moves its watermark only
 between micro-batches, so a row arriving inside a batch after a row that
@@ -43,6 +43,10 @@ from hourwise.sources.messages import payload_text
 from hourwise.sources.tables import read_or_empty
 
 STATE_DIR = "hour_sums"
+# State versions live in a ring of slots (batch id modulo the ring size): a batch
+# only reads the version of the batch before it, so older slots are overwritten
+# and the state folder stays bounded however long the job runs.
+STATE_SLOTS = 4
 
 
 def _ntz_literal(value):
@@ -75,7 +79,8 @@ class HourlyReportJob:
 
     # -- state ---------------------------------------------------------------
     def _state_path(self, kind: str, version: int) -> str:
-        return f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind={kind}/v={version}"
+        slot = version % STATE_SLOTS
+        return f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind={kind}/slot={slot}"
 
     def load_state(self, spark: SparkSession, version: int):
         """(event-time marks, open sums DataFrame) saved after batch ``version``.
@@ -88,22 +93,24 @@ class HourlyReportJob:
             return {"top": None, "top_before_last": None, "last_arrival": None}, \
                 spark.createDataFrame([], schemas.REPORT)
         marks = read_or_empty(spark, self._state_path("top", version), _marks_schema()).collect()
-        if not marks:
+        if not marks or marks[0]["batch_id"] != version:
             raise RuntimeError(f"state of batch {version} is missing below {self.checkpoint}")
         sums = spark.read.schema(schemas.REPORT).parquet(self._state_path("open", version))
-        return marks[0].asDict(), sums
+        found = marks[0].asDict()
+        found.pop("batch_id")
+        return found, sums
 
     def _save_state(self, spark: SparkSession, version: int, marks: dict, sums: DataFrame) -> None:
         sums.write.mode("overwrite").parquet(self._state_path("open", version))
-        row = (marks["top"], marks["top_before_last"], marks["last_arrival"])
+        row = (marks["top"], marks["top_before_last"], marks["last_arrival"], version)
         (spark.createDataFrame([row], _marks_schema())
               .coalesce(1).write.mode("overwrite").parquet(self._state_path("top", version)))
 
     def open_state(self, spark: SparkSession) -> DataFrame:
         """Open hourly sums of the latest saved batch (empty before the first batch)."""
         tops = read_or_empty(spark, f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind=top",
-                             _versions_schema())
-        latest = tops.agg(F.max("v")).collect()[0][0]
+                             _marks_schema())
+        latest = tops.agg(F.max("batch_id")).collect()[0][0]
         if latest is None:
             return spark.createDataFrame([], schemas.REPORT)
         return spark.read.schema(schemas.REPORT).parquet(self._state_path("open", int(latest)))
@@ -203,12 +210,8 @@ def _advance_marks(rows: DataFrame, prior: dict) -> dict:
 def _marks_schema():
     return T.StructType([T.StructField("top", T.TimestampNTZType()),
                          T.StructField("top_before_last", T.TimestampNTZType()),
-                         T.StructField("last_arrival", T.LongType())])
-
-
-def _versions_schema():
-    return T.StructType([T.StructField("last_arrival", T.LongType()),
-                         T.StructField("v", T.LongType())])
+                         T.StructField("last_arrival", T.LongType()),
+                         T.StructField("batch_id", T.LongType())])
 
 
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
