@@ -13,14 +13,17 @@ from hourwise.sources.tables import read_table
 
 
 def session(spark: SparkSession) -> SparkSession:
+    """The session with the settings every job relies on (UTC, ANSI arithmetic)."""
     return configure(spark)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The retained topic of ``folder``: one row per message."""
     return read_table(configure(spark), folder, "messages")
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with a payload, with its strict CSV decode attached."""
     return decode_messages(messages(spark, folder))
 
 
