@@ -54,3 +54,24 @@ def test_same_result_under_any_partitioning(spark):
     one = sorted(map(tuple, hourly_totals(tx.coalesce(1)).collect()), key=str)
     many = sorted(map(tuple, hourly_totals(tx.repartition(7)).collect()), key=str)
     assert one == many
+
+
+def test_event_values_become_cents_rounded_half_away_from_zero(spark):
+    import datetime as dt
+
+    from hourwise.plans.common import events_as_transactions
+
+    events = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 7, "buy", 0.125, None),
+         (2, dt.datetime(2024, 1, 1, 0, 0, 1), 7, "buy", -0.125, None),
+         (3, dt.datetime(2024, 1, 1, 0, 0, 2), 7, "buy", 1.005, None),
+         (6, dt.datetime(2024, 1, 1, 0, 0, 2), 7, "buy", 2.675, None),
+         (4, dt.datetime(2024, 1, 1, 0, 0, 3), None, "buy", 1.0, None),
+         (5, dt.datetime(2024, 1, 1, 0, 0, 4), 8, "buy", None, None)],
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
+        "props string")
+    got = {r["event_id"]: (r["amount"], r["transaction_time"])
+           for r in events_as_transactions(events).collect()}
+    # 1.005 * 100 is 100.49999999999999 and 2.675 * 100 is exactly 267.5 in doubles.
+    assert {k: v[0] for k, v in got.items()} == {1: 13, 2: -13, 3: 100, 5: None, 6: 268}
+    assert got[1][1] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000)
