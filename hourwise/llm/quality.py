@@ -124,8 +124,8 @@ def within_bands(measured: DataFrame, language: str) -> DataFrame:
     like = passed.groupBy(language, "length").agg(_middle(F.col("entropy")).alias("mid_entropy"))
 
     def off(m: str) -> Column:
-        scale = F.lit(1.0) if m == "entropy" else F.sqrt("n_tokens")
-        return F.abs(F.col(m) - F.col(f"mid_{m}")) * scale
+        gap = F.abs(F.col(m) - F.col(f"mid_{m}"))
+        return gap if m == "entropy" else gap * F.sqrt("n_tokens")
 
     def beside(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         """Join on keys that may be null: a missing language is one of its own."""
@@ -139,6 +139,7 @@ def within_bands(measured: DataFrame, language: str) -> DataFrame:
           for m in FITS))
     judged = beside(placed, spreads, language)
     inside = [off(m) <= WIDTH * F.col(f"spread_{m}") for m in FITS]
+    inside[2] |= F.col("entropy") > F.col("mid_entropy")       # a rich vocabulary is no fault
     return judged.withColumn("fits", inside[0] & inside[1] & inside[2]).select(
         *measured.columns, "fits")
 
