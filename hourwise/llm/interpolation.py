@@ -46,11 +46,6 @@ def _tokens(table: pa.Table, pair_mask: np.uint64):
     return token, before, pair, np.repeat(np.arange(texts), np.diff(words.bounds) + 1)
 
 
-def _pair_mask(shards: int) -> np.uint64:
-    """Keep 40 bits of a pair's key beyond those that name its shard; they travel smaller."""
-    return np.uint64((1 << 64) - (1 << max(0, 24 - shards.bit_length())))
-
-
 def _merge_counts(space: int, keys: list[np.ndarray], facts: list[np.ndarray]):
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, np.concatenate([f[:, 0] for f in facts]), len(distinct))
@@ -116,7 +111,7 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
         F.col(key).alias("key"), F.col(text).alias("text"),
         F.coalesce(F.col(training), F.lit(False)).alias("training")), "texts")
     shards = packs.shard_count(stock)
-    mask = _pair_mask(shards)
+    mask = packs.short_keys(shards)
 
     def questions(table: pa.Table):
         token, _, pair, owner = _tokens(table, mask)

@@ -6,9 +6,10 @@ are never counted. Three steps keep that product small without losing a link:
 
 1. Texts with the same set of n-grams are one row of the matrix.
 2. Two sets that link share an n-gram among the first ``n - ceil(t * n) + 1`` of each,
-   in any one order of all n-grams. Putting widespread n-grams last keeps common
-   passages out of these prefixes. Sets that share a prefix n-gram, directly or over
-   others, form a cluster; links never leave it.
+   in any one order of all n-grams. The order is by number of documents, so these
+   prefixes hold what sets a text apart, and common passages come last. N-grams of one
+   document only can link nothing and are left out. Sets that share a prefix n-gram,
+   directly or over others, form a cluster; links never leave it.
 3. Within a cluster rows are multiplied against those not yet linked, and linked
    rows leave the matrix. A group of copies is thus found in a few products and not
    pair by pair. Large clusters are cut into blocks, and every two blocks meet once.
@@ -23,14 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourwise.llm import packs
 from hourwise.llm.components import connect
-from hourwise.llm.packs import bounded_batches
 from hourwise.llm.words import mix, shingle_hashes, split_words, word_hashes
-from hourwise.operators.sizing import stored
+from hourwise.operators.sizing import small_side, stored
 
-COMMON = 100_000          # widespread n-grams ranked last; affects speed only
-LOCAL_COPIES = 4          # documents of one batch that must share an n-gram to report it
-BATCH_SHINGLES = 2_000_000
 BLOCK_SHINGLES = 4_000_000
 
 
@@ -47,54 +45,27 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
                                                                   minlength=len(bounds) - 1))])
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """The most widespread n-grams with their rank, as two sorted columns.
+def document_counts(space: int, keys: list[np.ndarray], facts: list[np.ndarray]):
+    """In how many texts of the corpus each n-gram of each pack lies."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, np.concatenate([f[:, 0] for f in facts]), len(distinct))
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    return np.split(totals[place].astype(np.int64), cuts), []
 
-    Each batch of documents reports what several of them share, so the counts are
-    lower bounds. They only choose an order of the n-grams: any order is exact.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
 
-        def report():
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            shared = counts >= LOCAL_COPIES
-            return pa.RecordBatch.from_arrays(
-                [pa.array(keys[shared].view(np.int64)), pa.array(counts[shared])], ["key", "n"])
-
-        for batch in batches:
-            held.append(shingle_sets(batch["text"], size)[0])
-            if sum(map(len, held)) >= BATCH_SHINGLES:
-                yield report()
-                held = []
-        if held:
-            yield report()
-
-    top = (docs.select("text").mapInArrow(run, "key bigint, n bigint")
-               .groupBy("key").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "key").limit(COMMON).collect())
-    keys = np.array([r.key for r in top], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    rank = np.arange(len(keys), 0, -1, dtype=np.int64)     # the most widespread is the last
-    return np.column_stack([keys[order].view(np.int64), rank[order]])
-
-
-def prefixes(sets: np.ndarray, bounds: np.ndarray, common: np.ndarray, percent: int
+def prefixes(sets: np.ndarray, bounds: np.ndarray, counts: np.ndarray, percent: int
              ) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each set that any linked set must share in part, with set numbers."""
+    """The n-grams of each set of which any linked set must share one, with set numbers.
+
+    ``counts`` says in how many texts each n-gram lies.
+    """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    rank = np.zeros(len(sets), np.int64)
-    if len(common):
-        keys = common[:, 0].view(np.uint64)
-        at = np.minimum(np.searchsorted(keys, sets), len(keys) - 1)
-        rank = np.where(keys[at] == sets, common[at, 1], 0)
-    # Sets are in rising order of hash, so a stable sort by rank keeps one global order.
-    order = np.lexsort((rank, owner))
+    # Sets are in rising order of hash, so a stable sort by count keeps one global order.
+    order = np.lexsort((counts, owner))
     place = np.arange(len(sets)) - bounds[owner]
     keep = sizes - (sizes * percent + 99) // 100 + 1
-    chosen = place < np.minimum(keep, sizes)[owner]
+    chosen = (place < keep[owner]) & (counts[order] > 1)
     return sets[order][chosen], owner[chosen]
 
 
@@ -168,25 +139,31 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80,
     link with nothing. Repeated rows give repeated results; a key names one text. A row
     with a null key joins the component of an equal text that has a key, else null.
     """
-    bounded_batches(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, bounds = shingle_sets(batch["text"], size)
-            chosen, owner = prefixes(sets, bounds, common.value, percent)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=batch.num_rows))])
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(np.diff(bounds).astype(np.int64)),
-                 pa.array(_signature(sets, bounds)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                          pa.array(chosen.view(np.int64)))],
-                ["key", "n_shingles", "node", "prefix"])
-
+    stock = packs.pack(docs, "texts")
+    shards = packs.shard_count(stock)
+    mask = packs.short_keys(shards)
+
+    def questions(table: pa.Table):
+        sets, _ = shingle_sets(table["text"], size)
+        distinct, counts = np.unique(sets & mask, return_counts=True)
+        yield 0, distinct, counts[:, None]
+
+    def describe(table: pa.Table, answers: dict[int, np.ndarray]) -> pa.Table:
+        sets, bounds = shingle_sets(table["text"], size)
+        counts = answers.get(0, sets)[np.unique(sets & mask, return_inverse=True)[1]]
+        chosen, owner = prefixes(sets, bounds, counts, percent)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=table.num_rows))])
+        return pa.table({
+            "key": table["key"], "n_shingles": np.diff(bounds).astype(np.int64),
+            "node": _signature(sets, bounds), "prefix": pa.ListArray.from_arrays(
+                pa.array(ends.astype(np.int32)), pa.array(chosen.view(np.int64)))})
+
+    answers = packs.answer(packs.ask(stock, questions, shards), document_counts)
     kind = docs.schema["key"].dataType.simpleString()
-    known = stored(docs.mapInArrow(
-        describe, f"key {kind}, n_shingles bigint, node bigint, prefix array<bigint>"), "prefixes")
+    known = stored(packs.map_packs(
+        packs.answered_packs(stock, answers), describe,
+        f"key {kind}, n_shingles bigint, node bigint, prefix array<bigint>"), "prefixes")
     nodes = known.where("n_shingles > 0").groupBy("node").agg(
         F.min("key").alias("first"), F.first("n_shingles").alias("n"))
 
@@ -205,24 +182,25 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80,
 
 
 def _meetings(known: DataFrame) -> DataFrame:
-    """Pairs (a, b) that join all sets which share a prefix n-gram, one chain per n-gram."""
+    """Pairs (a, b) that join all sets which share a prefix n-gram, one star per n-gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_gram, last_node = None, None
+        gram_before, hub_before = None, None
         for batch in batches:
             gram, node = batch["gram"].to_numpy(), batch["node"].to_numpy()
-            before = np.concatenate([gram[:1] if last_gram is None else [last_gram], gram[:-1]])
-            left = np.concatenate([node[:1] if last_gram is None else [last_node], node[:-1]])
-            meets = (gram == before) & (node != left)
-            pairs = np.unique(np.column_stack([left[meets], node[meets]]), axis=0)
+            if not len(gram):
+                continue
+            new = np.append(True, gram[1:] != gram[:-1])
+            hub = node[np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))]
+            hub = np.where(gram == gram_before, hub_before, hub) if gram[0] == gram_before else hub
+            gram_before, hub_before = gram[-1], hub[-1]
+            pairs = np.unique(np.column_stack([hub, node])[hub != node], axis=0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            if len(gram):
-                last_gram, last_node = gram[-1], node[-1]
 
     grams = known.select("node", F.explode("prefix").alias("gram"))
     return (grams.repartition("gram").sortWithinPartitions("gram", "node")
-            .mapInArrow(run, "a bigint, b bigint").distinct())
+            .mapInArrow(run, "a bigint, b bigint"))
 
 
 def _links(docs: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
@@ -233,7 +211,7 @@ def _links(docs: DataFrame, members: DataFrame, percent: int, size: int) -> Data
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # Every two blocks of a cluster meet in one group; a cluster of one block is one group.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = (docs.join(placed.withColumnRenamed("first", "key"), "key")
+    rows = (docs.join(small_side(placed.withColumnRenamed("first", "key")), "key")
             .select("text", "node", "cluster", "block", "blocks", other.alias("other"))
             .where("blocks = 1 or block != other or (block = 0 and other = 0)")
             .withColumn("low", F.least("block", "other"))

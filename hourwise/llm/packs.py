@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hourwise.operators.sizing import stored
 
-PACK_BYTES = 16 << 20     # text bytes after which a pack is closed
-SHARD_BYTES = 24 << 20    # text bytes for which one more shard is made
+PACK_BYTES = 8 << 20      # text bytes after which a pack is closed
+SHARD_BYTES = 12 << 20    # text bytes for which one more shard is made
 PACKED = "pack bigint, size bigint, rows binary"
 ASKED = "space int, shard int, pack bigint, keys binary, facts binary"
 ANSWERED = "space int, shard int, pack bigint, answer binary, tally array<bigint>"
@@ -75,6 +75,15 @@ def shard_count(packs: DataFrame) -> int:
     return int(total // SHARD_BYTES) + 1
 
 
+def short_keys(shards: int) -> np.uint64:
+    """Mask that keeps 40 bits of a key beyond those that name its shard.
+
+    Short keys travel in half the bytes. About one key in a hundred thousand then
+    shares its counts with another, so they suit statistics, not identities.
+    """
+    return np.uint64((1 << 64) - (1 << max(0, 24 - shards.bit_length())))
+
+
 def to_planes(values: np.ndarray) -> bytes:
     """64-bit values byte plane by byte plane, so that unused high bytes compress away."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
