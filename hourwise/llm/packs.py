@@ -15,13 +15,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.operators.sizing import stored
 
-PACK_BYTES = 8 << 20      # text bytes after which a pack is closed
+PACK_BYTES = 4 << 20      # text bytes after which a pack is closed
 SHARD_BYTES = 12 << 20    # text bytes for which one more shard is made
 PACKED = "pack bigint, size bigint, rows binary"
 ASKED = "space int, shard int, pack bigint, keys binary, facts binary"
@@ -32,7 +33,7 @@ Question = tuple[int, np.ndarray, np.ndarray]
 
 def bounded_batches(spark: SparkSession) -> SparkSession:
     """Hand Python workers batches of bounded size, however long single texts are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
     return spark
 
 
@@ -85,12 +86,14 @@ def short_keys(shards: int) -> np.uint64:
 
 
 def to_planes(values: np.ndarray) -> bytes:
-    """64-bit values byte plane by byte plane, so that unused high bytes compress away."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Compressed 64-bit values, byte plane by byte plane: unused high bytes cost nothing."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def from_planes(raw: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def ask(packs: DataFrame, questions: Callable[[pa.Table], Iterable[Question]],
