@@ -133,7 +133,10 @@ def judge_urls(pages: DataFrame, url: str, rules: Sequence[Rule]) -> DataFrame:
 
 
 def threshold(tests: DataFrame, width: float = 0.02) -> float:
-    """The score from which accepting errs least, both classes weighing the same."""
+    """The score from which accepting errs least, both classes weighing the same.
+
+    It lies midway between the scores on both sides of the best cut.
+    """
     bins = (tests.groupBy(F.greatest(F.lit(-20), F.least(F.lit(20), F.floor(
                 F.col("score") / width) * width)).alias("from_score"))
             .agg(F.count_if("accepted").alias("yes"),
@@ -141,10 +144,11 @@ def threshold(tests: DataFrame, width: float = 0.02) -> float:
     yes, no = sum(b.yes for b in bins), sum(b.no for b in bins)
     if not yes or not no:
         return 0.0
-    best, cut, missed, blocked = 1.0, float(bins[0].from_score), 0, 0
+    best, cut, missed, blocked, below = 1.0, float(bins[0].from_score), 0, 0, bins[0].from_score
     for b in bins:
         error = missed / yes + (no - blocked) / no
         if error < best:
-            best, cut = error, float(b.from_score)
+            best, cut = error, (float(b.from_score) + float(below)) / 2
+        below = b.from_score
         missed, blocked = missed + b.yes, blocked + b.no
     return cut
