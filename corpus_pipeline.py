@@ -7,6 +7,7 @@ Every stage reads what the one before it wrote and returns the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourwise.llm import bpe, decontaminate, jaccard, line_dedup, quality
 from hourwise.llm.jobs import PIECE_MODEL, WORD_VOCABULARY, tokenizer_file
@@ -28,8 +29,9 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that an earlier document holds."""
-    return line_dedup.dedup_lines(docs, "doc_id", "text").select(docs.columns)
+    """Remove lines that an earlier document holds, and documents of which nothing is left."""
+    kept = line_dedup.dedup_lines(docs, "doc_id", "text")
+    return kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
