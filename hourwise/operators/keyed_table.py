@@ -192,8 +192,19 @@ class ReportTable:
         return self.base_commits.select(*own.columns).unionByName(own)
 
     def snapshot(self) -> DataFrame:
-        """Current committed row per key."""
-        return committed_snapshot(self.log(), self.commits())
+        """Current committed row per key.
+
+        Commits are listed before the files they name, so a batch that finishes in
+        between stays invisible as a whole. Each log is read with its own commits:
+        a new commit never shows unrecorded rows of the stored table.
+        """
+        done = completed_batches(self._own_commits())
+        visible = self._own_log().join(done, BATCH, "left_semi")
+        if self.base_log is not None and self.base_commits is not None:
+            stored = self.base_log.select(*visible.columns)
+            visible = visible.unionByName(
+                stored.join(completed_batches(self.base_commits), BATCH, "left_semi"))
+        return latest_per_key(visible)
 
     def next_run_id(self) -> int:
         """One more than the greatest run id in the commit log (1 for a new table)."""
@@ -204,17 +215,17 @@ class ReportTable:
         return frame is not None and frame.where(condition).limit(1).count() > 0
 
     def has_run(self, run_id: int) -> bool:
-        """Whether any row or commit of ``run_id`` exists.
+        """Whether this writer holds any row, or any log a commit, of ``run_id``.
 
-        Reads only that run's folders, not the whole table.
+        Reads only that run's folders, not the whole table. Rows of the stored table
+        without a commit do not count; they stay invisible under any later run.
         """
         in_run = F.col("run_id") == run_id
         own = [read_or_empty(self.spark, f"{root}/run_id={run_id}", schema)
                for root, schema in ((self.commits_path, schemas.REPORT_COMMITS),
                                     (self.log_path, schemas.REPORT))]
         return (any(df.limit(1).count() > 0 for df in own)
-                or self._base_has(self.base_commits, in_run)
-                or self._base_has(self.base_log, in_run))
+                or self._base_has(self.base_commits, in_run))
 
     def is_committed(self, run_id: int, batch_id: int) -> bool:
         """Whether batch ``(run_id, batch_id)`` has a completed commit.

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from hourwise.functions.timecols import hour_start
 from hourwise.operators.sizing import small_side
+from hourwise.operators.windows import total
 
 DELAY_SECONDS = 5
 
@@ -85,14 +86,14 @@ def stream_report(marked: DataFrame) -> DataFrame:
     """Report rows the stream emits: kept rows of closed hours, summed per account and hour."""
     kept = marked.where(~F.col("late") & F.col("closed_at").isNotNull())
     return (kept.groupBy("account_id", "log_ts")
-                .agg(F.sum("amount").cast("bigint").alias("amount")))
+                .agg(total("amount").alias("amount")))
 
 
 def open_hours(marked: DataFrame) -> DataFrame:
     """Partial sums of the hours still open once every row has arrived."""
     pending = marked.where(F.col("closed_at").isNull())
     return (pending.groupBy("account_id", "log_ts")
-                   .agg(F.sum("amount").cast("bigint").alias("amount")))
+                   .agg(total("amount").alias("amount")))
 
 
 def _block(arrival: Column, dtype: T.DataType) -> Column:

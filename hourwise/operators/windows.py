@@ -6,7 +6,7 @@ round down. Zone-less times stay zone-less, so no session zone shifts a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = "1 hour"
@@ -20,18 +20,28 @@ def tumble(df: DataFrame, time_col: str = "transaction_time", size: str = HOUR)
     ).drop("_w")
 
 
+def total(amount: Column | str) -> Column:
+    """Sum of 64-bit amounts as a 64-bit integer.
+
+    The running total is wider, so only a final sum beyond 64 bits fails the job
+    and not an intermediate one.
+    """
+    column = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(column.cast("decimal(28,0)")).cast("bigint")
+
+
 def window_sum(df: DataFrame, keys: tuple[str, ...] = ("account_id",),
                time_col: str = "transaction_time", value_col: str = "amount",
                size: str = HOUR) -> DataFrame:
     """Sum ``value_col`` per key and tumbling window, exposing both window bounds.
 
     Null values are ignored; a group of only nulls sums to null. The sum is a
-    64-bit integer and an overflow fails the job (ANSI arithmetic). Spark plans
+    64-bit integer and a sum beyond that fails the job (ANSI arithmetic). Spark plans
     a partial sum before the shuffle on (keys, window), so a hot key is
     combined map-side.
     """
     return (df.groupBy(*keys, F.window(F.col(time_col), size).alias("_w"))
-              .agg(F.sum(value_col).cast("bigint").alias(value_col))
+              .agg(total(value_col).alias(value_col))
               .select(*keys, F.col("_w.start").alias("window_start"),
                       F.col("_w.end").alias("window_end"), value_col))
 

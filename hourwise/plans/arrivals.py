@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.timecols import epoch_millis
 from hourwise.operators import watermark as wm
-from hourwise.operators.windows import hourly_totals
+from hourwise.operators.windows import hourly_totals, total
 from hourwise.operators.sizing import small_side, stored
 from hourwise.plans.common import VALID_MESSAGES_SQL, valid_messages
 
@@ -151,8 +151,8 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """
     marked, _ = _marked(_arrivals(spark, folder))
     per_key = (marked.groupBy("account_id", "log_ts")
-                     .agg(F.sum("amount").cast("bigint").alias("batch_amount"),
-                          F.sum(F.when(~F.col("late"), F.col("amount"))).cast("bigint")
+                     .agg(total("amount").alias("batch_amount"),
+                          total(F.when(~F.col("late"), F.col("amount")))
                            .alias("kept_amount"),
                           F.count_if(~F.col("late")).alias("kept_rows"),
                           F.count_if("late").alias("dropped_rows"),

@@ -22,8 +22,6 @@ from hourwise.sources.messages import folder_stream, scan_columns
 from hourwise.sources.tables import stream_table
 from hourwise.streaming import report_job
 
-DRAIN_TIMEOUT_SECONDS = 1800
-
 # Reference SQL (DuckDB, over views named after the tables) of the jobs below.
 HOURLY_REPORT_STREAM_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", STREAM_REPORT_QUERY)
 OPEN_WINDOW_STATE_SQL = arrival_sql(VALID_MESSAGES_SQL, "append_time", """
@@ -53,7 +51,7 @@ def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id:
                              available_now=True,
                              quarantine_path=f"{checkpoint}-quarantine" if quarantine else None,
                              quarantine_cols=quarantine_cols)
-    report_job.drain(query, DRAIN_TIMEOUT_SECONDS)
+    report_job.drain(query)
     return report_job.HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
                                       arrival_col=arrival_col)
 
@@ -137,7 +135,7 @@ def native_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     table = ReportTable(spark, scratch_dir(spark, "report-native"))
     rows = topic_rows(spark, folder).where(F.col("reason").isNull())
     query = native.start(rows, table, scratch_dir(spark, "ckpt-native"), 1, available_now=True)
-    report_job.drain(query, DRAIN_TIMEOUT_SECONDS)
+    report_job.drain(query)
     return table.snapshot()
 
 
@@ -154,7 +152,7 @@ def scan_messages(spark: SparkSession, messages: DataFrame, sink: str, checkpoin
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    report_job.drain(query, DRAIN_TIMEOUT_SECONDS)
+    report_job.drain(query)
     return spark.read.schema(scan_schema()).parquet(sink)
 
 

@@ -23,13 +23,13 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC
     """Stream a Kafka topic from its earliest retained offset.
 
     The broker's log-append time stands in for ``append_time`` (set the topic's
-    ``message.timestamp.type=LogAppendTime`` to make ``timestamp`` that time).
+    ``message.timestamp.type=LogAppendTime`` to make ``timestamp`` that time). The
+    stream fails when the broker has already removed messages it has not read.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest")
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", "earliest"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in options.items():

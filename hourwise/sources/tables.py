@@ -19,19 +19,18 @@ def stream_table(spark: SparkSession, folder: str, name: str | None, schema: Str
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of its files, oldest first.
 
-    A file stream needs a directory, so the folder is watched with a file-name
-    filter. New files matching the name are picked up as they appear. With
+    The table may be one file or a folder of part files. A file stream takes a
+    single file only as a pattern, so the path is written as one that matches
+    just this table. New part files are picked up as they appear. With
     ``name=None`` every Parquet file below ``folder`` is part of the stream.
     """
     reader = spark.readStream.schema(schema)
-    if name is None:
-        reader = (reader.option("pathGlobFilter", "*.parquet")
-                        .option("recursiveFileLookup", "true"))
-    else:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if name is None:
+        return (reader.option("pathGlobFilter", "*.parquet")
+                      .option("recursiveFileLookup", "true").parquet(folder))
+    return reader.parquet(table_path(folder, name).removesuffix("t") + "[t]")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -263,10 +263,14 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
     return writer.start()
 
 
-def drain(query: StreamingQuery, timeout_seconds: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; raise if it fails or times out."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; raise if it fails.
+
+    A backlog takes as long as it takes; only a caller's own limit stops it.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not drain in {timeout_seconds}s")
     if query.exception() is not None:
