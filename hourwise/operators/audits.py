@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.keys import key_to_account
 from hourwise.functions.timecols import epoch_millis
+from hourwise.operators.sizing import small_side
 from hourwise.sources.messages import payload_text
 
 OFFSET_BLOCK = 1 << 20
@@ -124,42 +125,34 @@ def relanded_files(lines: DataFrame) -> DataFrame:
                    .select("path", "original_path", F.col("lines").cast("bigint").alias("lines")))
 
 
-def resume_offsets(offset_log: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per topic partition, the offset a restarted report job resumes from.
+def resume_offsets(offset_log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per topic partition, the offset after the last run's greatest completed batch.
 
-    The last run in the offset log resumes after its greatest completed batch;
-    a partition without an entry there (or a run without a completed batch)
-    resumes from its least retained offset. Every table here is small except
-    ``messages``, which is only aggregated per partition.
+    A partition without a row here resumes from its least retained offset. The result
+    has one row per partition and is broadcast after its size is checked, so the topic
+    is never shuffled by partition.
     """
     last_run = offset_log.agg(F.max("run_id").alias("run_id"))
     done = (commits.where(F.col("state") == "completed")
                    .join(last_run, "run_id")
                    .groupBy("run_id")
                    .agg(F.max("batch_id").alias("batch_id")))
-    ends = offset_log.join(done, ["run_id", "batch_id"]).select("partition", "end_offset")
-    starts = messages.groupBy("partition").agg(F.min("offset").alias("least"),
-                                               F.max("offset").alias("greatest"))
-    return (starts.join(ends, "partition", "left")
-                  .select("partition",
-                          F.coalesce("end_offset", "least").alias("resume_offset"),
-                          (F.col("greatest") + 1).alias("latest_offset")))
+    return small_side(offset_log.join(done, ["run_id", "batch_id"])
+                                .groupBy("partition").agg(F.max("end_offset").alias("end_offset")))
 
 
 def resume_backlog(offset_log: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages a restarted report job reads again: offset at or above the resume offset."""
-    resume = resume_offsets(offset_log, commits, messages).select("partition", "resume_offset")
-    return (messages.join(resume, "partition")
-                    .where(F.col("offset") >= F.col("resume_offset"))
+    return (messages.join(resume_offsets(offset_log, commits), "partition", "left")
+                    .where(F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset")))
                     .select("partition", "offset", "append_time"))
 
 
 def consumer_lag(offset_log: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Per partition: resume offset, end of the retained log and retained messages behind."""
-    resume = resume_offsets(offset_log, commits, messages)
-    behind = (messages.join(resume.select("partition", "resume_offset"), "partition")
-                      .groupBy("partition")
-                      .agg(F.count_if(F.col("offset") >= F.col("resume_offset")).alias("lag")))
-    return (resume.join(behind, "partition", "left")
-                  .select("partition", "resume_offset", "latest_offset",
-                          F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
+    behind = F.col("end_offset").isNull() | (F.col("offset") >= F.col("end_offset"))
+    return (messages.join(resume_offsets(offset_log, commits), "partition", "left")
+                    .groupBy("partition")
+                    .agg(F.coalesce(F.max("end_offset"), F.min("offset")).alias("resume_offset"),
+                         (F.max("offset") + 1).alias("latest_offset"),
+                         F.count_if(behind).cast("bigint").alias("lag")))

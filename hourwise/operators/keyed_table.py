@@ -104,24 +104,20 @@ def validate_log(log: DataFrame) -> DataFrame:
     ``not_hour``: log_ts is not a whole UTC hour. ``conflict``: another row of
     the same batch and key has a different amount (two nulls are equal). One
     row per distinct offending row and reason; identical retried rows are not
-    faults. One shuffle on (batch, key); a group holds one batch's copies of a
-    key, so it stays small.
+    faults. Conflicts are found by comparing the least and greatest amount of each
+    key, so no key's amounts are gathered in one place.
     """
-    grouped = (log.groupBy(*BATCH, *KEYS)
-                  .agg(F.collect_set("amount").alias("amounts"),
-                       F.max(F.col("amount").isNull()).alias("has_null")))
-    n_amounts = F.size("amounts") + F.col("has_null").cast("int")
-    amounts = (F.when(F.col("has_null"),
-                      F.concat("amounts", F.array(F.lit(None).cast("bigint"))))
-                .otherwise(F.col("amounts")))
-    reasons = F.filter(F.array(
-        F.when(hour_start("log_ts") != F.col("log_ts"), F.lit("not_hour")),
-        F.when(n_amounts > 1, F.lit("conflict"))), lambda r: r.isNotNull())
-    return (grouped.select(*KEYS, *BATCH, amounts.alias("amounts"), reasons.alias("reasons"))
-                   .where(F.size("reasons") > 0)
-                   .select(*KEYS, *BATCH, F.explode("amounts").alias("amount"), "reasons")
-                   .select("account_id", "log_ts", "amount", *BATCH,
-                           F.explode("reasons").alias("reason")))
+    rows = log.select(*KEYS, "amount", *BATCH)
+    conflicts = (rows.groupBy(*BATCH, *KEYS)
+                     .agg(F.min("amount").alias("least"), F.max("amount").alias("greatest"),
+                          F.max(F.col("amount").isNull()).alias("has_null"))
+                     .where((F.col("least") != F.col("greatest"))
+                            | (F.col("has_null") & F.col("least").isNotNull())))
+    not_hour = rows.where(hour_start("log_ts") != F.col("log_ts"))
+    return (not_hour.withColumn("reason", F.lit("not_hour"))
+            .unionByName(rows.join(conflicts, [*BATCH, *KEYS], "left_semi")
+                             .withColumn("reason", F.lit("conflict")))
+            .distinct())
 
 
 def run_snapshot_diff(log: DataFrame, commits: DataFrame, run_a: int, run_b: int) -> DataFrame:

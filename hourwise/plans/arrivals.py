@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.functions.timecols import epoch_millis
+from hourwise.functions.timecols import epoch_millis, hour_start
 from hourwise.operators import watermark as wm
 from hourwise.operators.windows import hourly_totals, total
 from hourwise.operators.sizing import small_side, stored
@@ -79,8 +79,17 @@ SELECT account_id, log_ts, batch_amount,
             WHEN log_ts + INTERVAL 1 HOUR > final_wm THEN 'open' ELSE 'dropped' END AS status
 FROM g, fin""")
 
+# Watermark delays compared by ``watermark_delay_tradeoff``, in seconds.
+DELAYS = (5, 60, 600, 3600, 86400, 604800)
 
-
+WATERMARK_DELAY_TRADEOFF_SQL = " UNION ALL ".join("SELECT * FROM (" + arrival_sql(
+    VALID_MESSAGES_SQL, "append_time", f"""
+, g AS (SELECT account_id, log_ts, count(*) FILTER (WHERE late) AS late_rows,
+              max(log_ts + INTERVAL 1 HOUR > final_wm) AS is_open FROM k, fin GROUP BY 1, 2)
+SELECT CAST({delay} AS BIGINT) AS delay_seconds, CAST(coalesce(sum(late_rows), 0) AS BIGINT) AS late_rows,
+       count(*) FILTER (WHERE late_rows > 0) AS incomplete_hours,
+       count(*) FILTER (WHERE is_open) AS open_hours
+FROM g""").replace("INTERVAL 5 SECOND", f"INTERVAL {delay} SECOND") + ") d" for delay in DELAYS)
 
 def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of the topic with their arrival, decoded once and stored for the job."""
@@ -167,6 +176,35 @@ def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         status.alias("status"))
 
 
+def watermark_delay_tradeoff(spark: SparkSession, folder: str,
+                             delays: tuple[int, ...] = DELAYS) -> DataFrame:
+    """For each watermark delay: rows it drops, hours they are missing from, hours left open.
+
+    Delays are whole seconds, so closing times follow from the first arrival per second of
+    event time. All delays are then judged in one pass over the rows.
+    """
+    rows = _arrivals(spark, folder)
+    seconds = stored(rows.groupBy(F.date_trunc("second", "transaction_time").cast("timestamp_ntz")
+                                   .alias("transaction_time"))
+                         .agg(F.min("append_time").alias("append_time")), "first-arrivals")
+    closings = None
+    for delay in delays:
+        one = wm.hour_closures(seconds, delay_seconds=delay).withColumnRenamed(
+            "closed_at", f"closed_{delay}")
+        closings = one if closings is None else closings.join(one, "log_ts")
+    placed = rows.withColumn("log_ts", hour_start("transaction_time")).join(
+        small_side(closings), "log_ts")
+    per_hour = placed.groupBy("account_id", "log_ts").agg(
+        *[F.count_if(F.col(f"closed_{d}") < F.col("append_time")).alias(f"late_{d}")
+          for d in delays],
+        *[F.max(F.col(f"closed_{d}").isNull()).alias(f"open_{d}") for d in delays])
+    lines = [F.struct(F.lit(d).cast("bigint").alias("delay_seconds"),
+                      F.coalesce(F.sum(f"late_{d}"), F.lit(0)).cast("bigint").alias("late_rows"),
+                      F.count_if(F.col(f"late_{d}") > 0).alias("incomplete_hours"),
+                      F.count_if(f"open_{d}").alias("open_hours")) for d in delays]
+    return per_hour.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batch recompute over every valid row (no lateness cut), for comparisons."""
     return hourly_totals(_arrivals(spark, folder))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import arrivals, audits, backfills, ingest, report_table, streams
+from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     fn.__name__: fn
@@ -25,9 +25,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         backfills.full_history_report, backfills.events_hourly_report,
         arrivals.watermark_close, arrivals.late_rows, arrivals.lateness_profile,
         arrivals.watermark_timeline, arrivals.stream_batch_reconciliation,
-        arrivals.per_partition_watermark_report,
+        arrivals.per_partition_watermark_report, arrivals.watermark_delay_tradeoff,
+        changes.report_change_feed, changes.daily_rollup_refresh,
         streams.hourly_report_stream, streams.open_window_state, streams.report_replay,
         streams.events_closed_stream, streams.message_stream_scan,
-        streams.native_watermark_report,
+        streams.native_watermark_report, streams.report_stream_kafka_order,
     )
 }

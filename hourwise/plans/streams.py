@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourwise.operators.ingest import decode_messages
 from hourwise.operators.keyed_table import ReportTable
+from hourwise.operators.offsets import with_batch
 from hourwise.plans.arrivals import STREAM_REPORT_QUERY, arrival_sql
 from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, KEY_ACCOUNT_SQL,
                                    VALID_MESSAGES_SQL,
@@ -19,7 +20,7 @@ from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, KEY_ACCOUNT_SQL,
 from hourwise.plans.report_table import upserted_snapshot_sql
 from hourwise.session import scratch_dir
 from hourwise.sources.messages import folder_stream, scan_columns
-from hourwise.sources.tables import stream_table
+from hourwise.sources.tables import read_table, stream_table
 from hourwise.streaming import report_job
 
 # Reference SQL (DuckDB, over views named after the tables) of the jobs below.
@@ -29,6 +30,13 @@ SELECT account_id, log_ts, CAST(sum(amount) AS BIGINT) AS amount
 FROM k, fin WHERE NOT late AND log_ts + INTERVAL 1 HOUR > final_wm GROUP BY 1, 2""")
 REPORT_REPLAY_SQL = upserted_snapshot_sql(HOURLY_REPORT_STREAM_SQL)
 EVENTS_CLOSED_STREAM_SQL = arrival_sql(EVENTS_AS_TRANSACTIONS_SQL, "event_id", STREAM_REPORT_QUERY)
+REPORT_STREAM_KAFKA_ORDER_SQL = arrival_sql(f"""
+SELECT v.*, coalesce(o.batch_id, 9223372036854775807) AS arrival FROM ({VALID_MESSAGES_SQL}) v
+LEFT JOIN (SELECT m."partition", m."offset", min(l.batch_id) AS batch_id
+           FROM messages m JOIN offset_log l
+             ON l.run_id = 1 AND l."partition" = m."partition" AND l.end_offset > m."offset"
+           GROUP BY 1, 2) o
+  ON o."partition" = v."partition" AND o."offset" = v."offset" """, "arrival", STREAM_REPORT_QUERY)
 MESSAGE_STREAM_SCAN_SQL = f"""
 SELECT "partition", "offset", {KEY_ACCOUNT_SQL} AS key_account, decode(value) AS value, "timestamp"
 FROM messages"""
@@ -64,6 +72,20 @@ def hourly_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.snapshot()
 
 
+def report_stream_kafka_order(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
+    """The report stream with arrivals as a past run's broker reads delivered them.
+
+    All messages of one of that run's micro-batches, from every partition, arrive
+    together; messages it never read arrive last. Snapshot of an empty table after.
+    """
+    rows = with_batch(topic_rows(session(spark), folder),
+                      read_table(spark, folder, "offset_log"), run_id)
+    table = ReportTable(spark, scratch_dir(spark, "report-broker-order"))
+    run_report(spark, rows, table, 1, scratch_dir(spark, "ckpt-broker-order"),
+               arrival_col="arrival")
+    return table.snapshot()
+
+
 def open_window_state(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the report stream, then read the hours still open from its checkpoint."""
     session(spark)

@@ -58,10 +58,9 @@ def test_resume_offsets_fall_back_to_the_least_offset(spark):
     msgs = spark.createDataFrame([(None, b"x", "t", p, o, None, None)
                                   for p, rng in ((0, range(100, 130)), (1, range(200, 210)))
                                   for o in rng], schemas.MESSAGES)
-    resume = {r[0]: (r[1], r[2]) for r in audits.resume_offsets(offset_log, commits, msgs).collect()}
-    assert resume == {0: (105, 130), 1: (200, 210)}
-    lag = {r[0]: r[3] for r in audits.consumer_lag(offset_log, commits, msgs).collect()}
-    assert lag == {0: 25, 1: 10}
+    lag = {r[0]: tuple(r[1:]) for r in audits.consumer_lag(offset_log, commits, msgs).collect()}
+    assert lag == {0: (105, 130, 25), 1: (200, 210, 10)}
+    assert audits.resume_backlog(offset_log, commits, msgs).count() == 35
 
 
 @pytest.mark.parametrize("block_rows", [1000, 1 << 20])

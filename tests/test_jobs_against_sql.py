@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hourwise.plans import arrivals, audits, backfills, ingest, report_table, streams
+from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -36,6 +36,10 @@ CASES = [
     (arrivals.late_rows, arrivals.LATE_ROWS_SQL),
     (arrivals.watermark_timeline, arrivals.WATERMARK_TIMELINE_SQL),
     (arrivals.stream_batch_reconciliation, arrivals.STREAM_BATCH_RECONCILIATION_SQL),
+    (arrivals.watermark_delay_tradeoff, arrivals.WATERMARK_DELAY_TRADEOFF_SQL),
+    (changes.report_change_feed, changes.REPORT_CHANGE_FEED_SQL),
+    (changes.daily_rollup_refresh, changes.DAILY_ROLLUP_REFRESH_SQL),
+    (streams.report_stream_kafka_order, streams.REPORT_STREAM_KAFKA_ORDER_SQL),
     (streams.hourly_report_stream, streams.HOURLY_REPORT_STREAM_SQL),
     (streams.open_window_state, streams.OPEN_WINDOW_STATE_SQL),
     (streams.report_replay, streams.REPORT_REPLAY_SQL),
