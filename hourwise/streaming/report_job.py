@@ -13,9 +13,9 @@ between micro-batches, so a row arriving inside a batch after a row that
 closed its hour would still be counted. The job's rule is per arrival: a row
 is dropped when any row that arrived strictly before it has pushed the
 watermark past its hour. Each micro-batch evaluates that rule exactly with
-joins and aggregates (:mod:`hourwise.operators.watermark`), so the output does
-not depend on how arrivals are cut into batches, on the trigger interval, or
-on where the job was stopped and restarted.
+joins and aggregates (:mod:`hourwise.operators.watermark`). As long as later
+batches hold later arrivals, the output does not depend on how arrivals are cut
+into batches, on the trigger interval, or on where the job was restarted.
 
 Exactly-once: batch ``N`` reads state version ``N - 1`` and writes version
 ``N``; report files of ``(run_id, N)`` are committed after they are written
