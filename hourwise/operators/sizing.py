@@ -11,19 +11,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
+    """Write ``df`` out and mark it for broadcast when it has at most ``max_rows`` rows.
 
-    The table is written once to the session's checkpoint folder (so the
+    The table is written once below the session's checkpoint folder (so the
     work that derived it is not repeated and survives the loss of an
     executor), counted, and broadcast only within the bound; beyond it the
     join falls back to a shuffle join.
     """
-    from hourwise.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    fixed = cached.checkpoint(eager=True)
-    cached.unpersist()
+    fixed = stored(df, "small-side")
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
 
 
