@@ -29,8 +29,8 @@ def duplicate_resends(messages: DataFrame) -> DataFrame:
                      .withColumn("h1", F.xxhash64("value"))
                      .withColumn("h2", F.xxhash64(F.lit("payload"), "value")))
     sig = ["key_account", "timestamp", "h1", "h2"]
-    candidates = (keyed.groupBy(*sig).agg(F.count(F.lit(1)).alias("n"))
-                       .where(F.col("n") >= 2).select(*sig))
+    candidates = small_side(keyed.groupBy(*sig).agg(F.count(F.lit(1)).alias("n"))
+                                 .where(F.col("n") >= 2).select(*sig))
     same = [F.col(f"m.{c}").eqNullSafe(F.col(f"c.{c}")) for c in sig]
     return (keyed.alias("m").join(candidates.alias("c"), same, "left_semi")
                  .groupBy("key_account", "value", "timestamp")
@@ -103,16 +103,15 @@ def relanded_files(lines: DataFrame) -> DataFrame:
                        F.sum(h2).alias("f2"), F.min("file_mtime").alias("file_mtime")))
     group = Window.partitionBy("lines", "f1", "f2").orderBy("file_mtime", "path")
     ranked = files.withColumn("original_path", F.first("path").over(group))
-    copies = ranked.where(F.col("path") != F.col("original_path")).select(
-        "path", "original_path", "lines")
+    # Derived once; broadcast after a size check, so no line is shuffled by its path alone.
+    copies = small_side(ranked.where(F.col("path") != F.col("original_path")).select(
+        "path", "original_path", "lines"))
     # Only lines of the files involved take part in the line-by-line check.
-    mine = (lines.join(copies.select("path"), "path", "left_semi")
-                 .select("path", "line_no", F.col("value").alias("v")))
-    theirs = (lines.join(copies.select(F.col("original_path").alias("path")).distinct(),
-                         "path", "left_semi")
+    mine = lines.select("path", "line_no", F.col("value").alias("v"))
+    theirs = (lines.join(copies.select(F.col("original_path").alias("path")), "path", "left_semi")
                    .select(F.col("path").alias("original_path"), "line_no",
                            F.col("value").alias("ov")))
-    compared = (copies.join(mine, "path")
+    compared = (mine.join(copies, "path")
                       .join(theirs, ["original_path", "line_no"], "left")
                       .groupBy("path", "original_path", "lines")
                       .agg(F.count_if(~F.col("v").eqNullSafe(F.col("ov"))).alias("differ")))

@@ -107,8 +107,11 @@ def test_resend_audit_shuffles_hashes_before_payloads(spark, data_dir):
     from hourwise.plans import audits
 
     plan = _plan(audits.duplicate_resend_audit(spark, os.path.join(data_dir, "sf0.01")))
-    first = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("h1" in line and "h2" in line and "value" not in line for line in first)
+    candidates = [line for line in plan.splitlines() if "Scan" in line and "h1#" in line]
+    assert candidates and not any("value#" in line for line in candidates)
+    # Payloads are shuffled once, above (so after) the join that keeps only candidates.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
 def test_late_marking_broadcasts_the_checked_hour_table(spark, data_dir):
