@@ -1,17 +1,22 @@
 """Reject texts on which a public tokenizer behaves unlike on others of their language.
 
-Three measures say how well a vocabulary fits a text: characters per token, the share
-of tokens that spell out single bytes, and the entropy of the tokens used. Noise, markup
-and text in another language than stated shift them. Each language has a band of accepted
-values around its own median; texts of few tokens scatter more, so the bands of the
-first two narrow with the square root of the length, and entropy is compared among texts
-of like length. The medians cover all texts that pass the basic rules.
+Four measures say how well a vocabulary fits a text: characters per token, the share
+of tokens that spell out single bytes, the share of tokens without a letter or digit, and
+the entropy of the tokens used. Noise, markup and text in another language than stated
+shift them. Each is judged by its distance from the median of the text's language; texts
+of few tokens scatter more, so distances of the first three grow with the square root of
+the length, and entropy is compared among texts of like length. The medians cover all
+texts that pass the basic rules.
+
+Noise often shifts several measures a little rather than one a lot. Short tokens, a poor
+vocabulary and many marks therefore count together, as one distance.
 
 The basic rules come first: enough words, and not mostly repeated phrases.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +32,22 @@ from hourwise.operators.sizing import stored
 
 MIN_WORDS = 50
 MAX_REPEATED = 50           # hundredths of the words
-WIDTH = 5.5                 # half a band in robust standard deviations
+# Greatest distance in robust standard deviations. Three independent normal measures lie
+# farther out together in one of a million clean texts (chi-square, three degrees).
+WIDTH = 5.54
 # Least deviation of each measure, for languages whose texts hardly differ.
-LEAST_SPREAD = {"chars_per_token": 0.5, "byte_share": 0.1, "entropy": 0.05}
+LEAST_SPREAD = {"chars_per_token": 0.5, "byte_share": 0.1, "mark_share": 0.1,
+                "entropy": 0.05}
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 FITS = ("chars_per_token", "byte_share", "entropy")
+MEASURES = (*FITS, "mark_share")
+
+
+def is_mark(piece: str) -> bool:
+    """Whether a vocabulary entry consists of punctuation and symbols only."""
+    piece = piece.replace("\u2581", "")          # stands for the space before a word
+    return piece != "" and all(unicodedata.category(c)[0] in "PS" for c in piece)
 
 
 def _repeats(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +95,9 @@ def basic_counts(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def token_fit(words: Words, hashes: np.ndarray, chars: np.ndarray,
-              model: sentencepiece.SentencePieceProcessor, is_byte: np.ndarray
-              ) -> dict[str, np.ndarray]:
-    """Token count and the three measures of each text; each distinct word is tokenized once."""
+              model: sentencepiece.SentencePieceProcessor, is_byte: np.ndarray,
+              marks: np.ndarray) -> dict[str, np.ndarray]:
+    """Token count and the four measures of each text; each distinct word is tokenized once."""
     texts = len(words.offsets) - 1
     _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
     distinct = [words.data[a:b].tobytes().decode("utf-8", "replace")
@@ -104,6 +119,7 @@ def token_fit(words: Words, hashes: np.ndarray, chars: np.ndarray,
     some = np.maximum(n, 1)
     return {"n_tokens": n, "chars_per_token": chars / some,
             "byte_share": np.bincount(owner, is_byte[tokens], texts) / some,
+            "mark_share": np.bincount(owner, marks[tokens], texts) / some,
             "entropy": np.log2(some) - spread / some}
 
 
@@ -112,7 +128,7 @@ def _middle(value: Column) -> Column:
 
 
 def within_bands(measured: DataFrame, language: str) -> DataFrame:
-    """Add ``fits``: whether all three measures lie in the bands of the text's language.
+    """Add ``fits``: whether the measures lie near enough to those of the text's language.
 
     Rows where ``base_failed`` holds neither shape the bands nor get a verdict.
     """
@@ -120,11 +136,11 @@ def within_bands(measured: DataFrame, language: str) -> DataFrame:
     rows = measured.withColumn("length", length)
     passed = rows.where("not base_failed")
     middles = passed.groupBy(language).agg(
-        *(_middle(F.col(m)).alias(f"mid_{m}") for m in FITS[:2]))
+        *(_middle(F.col(m)).alias(f"mid_{m}") for m in MEASURES if m != "entropy"))
     like = passed.groupBy(language, "length").agg(_middle(F.col("entropy")).alias("mid_entropy"))
 
     def off(m: str) -> Column:
-        gap = F.abs(F.col(m) - F.col(f"mid_{m}"))
+        gap = F.col(m) - F.col(f"mid_{m}")
         return gap if m == "entropy" else gap * F.sqrt("n_tokens")
 
     def beside(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
@@ -135,13 +151,16 @@ def within_bands(measured: DataFrame, language: str) -> DataFrame:
 
     placed = beside(beside(rows, middles, language), like, language, "length")
     spreads = placed.where("not base_failed").groupBy(language).agg(
-        *(F.greatest(1.4826 * _middle(off(m)), F.lit(LEAST_SPREAD[m])).alias(f"spread_{m}")
-          for m in FITS))
+        *(F.greatest(1.4826 * _middle(F.abs(off(m))), F.lit(LEAST_SPREAD[m])).alias(f"spread_{m}")
+          for m in MEASURES))
     judged = beside(placed, spreads, language)
-    inside = [off(m) <= WIDTH * F.col(f"spread_{m}") for m in FITS]
-    inside[2] |= F.col("entropy") > F.col("mid_entropy")       # a rich vocabulary is no fault
-    return judged.withColumn("fits", inside[0] & inside[1] & inside[2]).select(
-        *measured.columns, "fits")
+    far = {m: off(m) / F.col(f"spread_{m}") for m in MEASURES}
+    # Long tokens are a fault of their own; a rich vocabulary and few marks are none.
+    faults = [-far["chars_per_token"], -far["entropy"], far["mark_share"]]
+    together = sum((F.pow(F.greatest(f, F.lit(0.0)), F.lit(2)) for f in faults), F.lit(0.0))
+    fits = ((together <= WIDTH ** 2) & (far["chars_per_token"] <= WIDTH)
+            & (F.abs(far["byte_share"]) <= WIDTH))
+    return judged.withColumn("fits", fits).select(*measured.columns, "fits")
 
 
 def judge_quality(docs: DataFrame, key: str, text: str, language: str, model: bytes) -> DataFrame:
@@ -159,23 +178,25 @@ def judge_quality(docs: DataFrame, key: str, text: str, language: str, model: by
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         is_byte = np.array([pieces.is_byte(i) for i in range(pieces.vocab_size())])
+        marks = np.array([is_mark(pieces.id_to_piece(i)) for i in range(pieces.vocab_size())])
         for batch in batches:
             words = split_words(batch["text"])
             hashes = word_hashes(words)
             found = basic_counts(words, hashes)
-            found |= token_fit(words, hashes, found["word_chars"], pieces, is_byte)
+            found |= token_fit(words, hashes, found["word_chars"], pieces, is_byte, marks)
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["language"],
                  *(pa.array(found[c].astype(np.int64)) for c in COUNTS),
-                 *(pa.array(found[m].astype(np.float64)) for m in FITS)],
-                ["key", "language", *COUNTS, *FITS])
+                 *(pa.array(found[m].astype(np.float64)) for m in MEASURES)],
+                ["key", "language", *COUNTS, *MEASURES])
 
     kind = docs.schema[key].dataType.simpleString()
     measured = stored(
         docs.select(F.col(key).alias("key"), F.col(language).cast("string").alias("language"),
                     F.col(text).alias("text"))
             .mapInArrow(run, f"key {kind}, language string, "
-                        + ", ".join([f"{c} bigint" for c in COUNTS] + [f"{m} double" for m in FITS]))
+                        + ", ".join([f"{c} bigint" for c in COUNTS]
+                                    + [f"{m} double" for m in MEASURES]))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))),
         "quality")

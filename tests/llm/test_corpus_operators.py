@@ -271,6 +271,16 @@ def test_quality_counts_and_verdicts(docs, texts, empty):
     assert quality.judge_quality(empty, "doc_id", "text", "lang", model).count() == 0
 
 
+def test_labelled_junk_is_rejected_and_clean_texts_are_kept(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    out = quality.judge_quality(docs, "doc_id", "text", "lang", tokenizer_file(PIECE_MODEL))
+    judged = out.where("not base_failed").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    verdicts = {(r.quality, r.kept) for r in judged.select("quality", "kept").distinct().collect()}
+    assert verdicts == {(0, False), (1, True)}
+
+
 def test_the_pipeline_drops_copies_and_keeps_clean_texts(spark):
     import corpus_pipeline
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
