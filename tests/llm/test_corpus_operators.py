@@ -196,6 +196,42 @@ def test_licence_notices_with_their_version(spark):
         (1, "GPL-3.0", 2), (2, "MIT", 0), (6, "CC-BY-NC-4.0", 0), (6, "Apache-2.0", 8)}
 
 
+def test_standard_notices_are_told_apart(spark):
+    program = ("This {0} is free software; you can redistribute it and/or modify it under the terms "
+               "of the GNU {1}as published by the Free Software Foundation; {2}.")
+    later = "either version {} of the License, or (at your option) any later version"
+    # Standard wordings with holders made up for the test.
+    bsd = [licenses._BSD_START + ":", licenses._BSD_SOURCE, licenses._BSD_BINARY,
+           licenses._BSD_NAMES.replace("the copyright holder", "Example Inc."),
+           licenses._BSD_WARRANTY.replace("holders", "owners").upper()]
+    rows = [
+        ("GPL-2.0", program.format("program", "General Public License ", later.format(2))),
+        ("GPL-3.0", program.format("program", "General Public License ", later.format(3))),
+        ("GPL-2.0", program.format("program", "General Public License version 2 ", "see COPYING")),
+        ("LGPL-2.1", program.format("library", "Lesser General Public License ", later.format(2.1))),
+        ("LGPL-3.0", program.format("library", "Lesser General Public License ", later.format(3))),
+        ("AGPL-3.0", program.format("program", "Affero General Public License ", later.format(3))),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose "
+                "with or without fee is hereby granted, provided that the above copyright notice "
+                "and this permission notice appear in all copies."),
+        ("CC0-1.0", "To the extent possible under law, Ann Example has waived all copyright and "
+                    "related or neighboring rights to This Work."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-"
+                            "NonCommercial-ShareAlike 4.0 International License."),
+        ("CC-BY-ND-3.0", "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 "
+                         "Unported License."),
+        ("BSD-2-Clause", "\n * ".join(bsd[:3] + bsd[4:])),
+        ("BSD-3-Clause", "\n * ".join(bsd)),
+        ("BSD-3-Clause", f"{bsd[0]} 1. {bsd[1]} 2. {bsd[2]} 3. {bsd[3]} {bsd[4]}"),
+    ]
+    texts = [(i, f"Copyright 2020 Ann Example. {text} More words follow the notice.")
+             for i, (_, text) in enumerate(rows)]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "id int, text string"), "id",
+                                   "text", licenses.notices(spark))
+    assert sorted((r.id, r.license) for r in found.collect()) == [
+        (i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_urls_follow_the_longest_rule_and_else_the_models(spark):
     good = [f"https://docs{i}.example.org/guide/page{i}" for i in range(60)]
     bad = [f"http://win{i}.example.net/casino?bet={i}" for i in range(60)]
