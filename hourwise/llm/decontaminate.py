@@ -7,7 +7,8 @@ within ``RADIUS`` bits: fingerprints that differ in at most three bits agree in
 whole quarter. The candidates are then compared exactly, over the item's full length.
 
 The window's size follows the item's: it is the largest of ``SIZES`` for which any
-passage at 0.8 similarity or more holds one untouched document window. Item windows
+passage at 0.8 similarity or more holds one untouched document window. Up to a quarter
+of such a passage can be new, if the shingles that it replaces weigh little. Item windows
 start at every shingle, document windows only at every ``step``-th.
 """
 
@@ -27,7 +28,7 @@ from hourwise.llm.words import shingle_hashes, split_words, word_hashes
 
 WORDS = 5
 # Shingles in a window, distance between document windows, and least shingles of an item.
-SIZES = ((7, 3, 11), (3, 1, 3), (1, 1, 1))
+SIZES = ((7, 2, 20), (3, 1, 3), (1, 1, 1))
 RADIUS, QUARTERS = 3, 4
 MAX_ITEMS = 500_000
 
@@ -98,11 +99,14 @@ class Benchmark:
     """Shingles of all items with their weights, and the indexes of their windows."""
 
     def __init__(self, texts: list[str | None]):
-        words = split_words(plain(pa.array(texts, pa.string())))
+        plain_texts = plain(pa.array(texts, pa.string()))
+        words = split_words(plain_texts)
         self.shingles, self.bounds = shingle_hashes(word_hashes(words), words.bounds, WORDS)
         counts = np.diff(self.bounds)
+        # Equal texts count as one holder, so that repeating an item changes no weight.
+        same = pc.utf8_trim_whitespace(plain_texts).fill_null("").dictionary_encode().indices
         pairs = np.unique(np.column_stack([
-            self.shingles, np.repeat(np.arange(len(counts)), counts).astype(np.uint64)]), axis=0)
+            self.shingles, np.repeat(same.to_numpy(), counts).astype(np.uint64)]), axis=0)
         self.known, holders = np.unique(pairs[:, 0], return_counts=True)
         self.weights = 1.0 / holders
         self.indexes, rest = [], counts > 0
@@ -113,17 +117,22 @@ class Benchmark:
                 self.indexes.append(
                     (size, step, ItemIndex(self.shingles, self.bounds, items, size)))
 
-    def weight(self, shingles: np.ndarray) -> float:
-        """Total weight: a shingle that k items share counts 1 / k, an unknown one counts 1."""
+    def weight(self, shingles: np.ndarray, unknown: float = 1.0) -> float:
+        """Total weight: a shingle that k texts share counts 1 / k, one of no item ``unknown``."""
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return float(np.where(self.known[at] == shingles, self.weights[at], 1.0).sum())
+        return float(np.where(self.known[at] == shingles, self.weights[at], unknown).sum())
 
     def similarity(self, item: int, passage: np.ndarray) -> float:
-        """Weight of the shared shingles over the weight of all."""
+        """Weight of the shared shingles over the weight of all.
+
+        Shingles of no item weigh as much as the item's own do on average: a change
+        then costs the same whether or not other items share the changed text.
+        """
         own = np.unique(self.shingles[self.bounds[item]:self.bounds[item + 1]])
         passage = np.unique(passage)
         shared = self.weight(np.intersect1d(own, passage, assume_unique=True))
-        return shared / (self.weight(own) + self.weight(passage) - shared)
+        total = self.weight(own)
+        return shared / (total + self.weight(passage, total / len(own)) - shared)
 
     def matches(self, texts: pa.Array, least: float) -> list[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of every passage that reaches ``least``."""

@@ -157,6 +157,30 @@ def test_benchmark_items_are_found_in_any_case_and_clean_texts_left(spark):
         (i, i, 80) for i, _ in items}
 
 
+def test_changed_copies_are_found_however_often_an_item_or_its_parts_occur(spark):
+    rng = random.Random(4)
+    stock = ["".join(rng.choices("abcdefghi", k=6)) for _ in range(3000)]
+    frame = rng.choices(stock, k=53)                    # opens each of four further items
+    words = [rng.choices(stock, k=59)] + [frame + rng.choices(stock, k=6) for _ in range(4)]
+    copies = [w[:12] + ["changed"] + w[13:] for w in words]
+    docs = spark.createDataFrame(
+        [(i, " ".join(rng.choices(stock, k=40 + j) + w + rng.choices(stock, k=40)))
+         for j in range(3) for i, w in enumerate(copies)], "id bigint, text string")
+    once = [(i, " ".join(w)) for i, w in enumerate(words)]
+    again = once + [(10 * k, f"{once[0][1].upper()}.") for k in (1, 2)]
+
+    def found(items):
+        table = spark.createDataFrame(items, "item_id bigint, text string")
+        out = decontaminate.find_items(docs, "id", "text", table, "item_id", "text")
+        return Counter((r.id, r.item, round(r.similarity, 9)) for r in out.collect())
+
+    single, repeated = found(once), found(again)
+    assert {(i, item): n for (i, item, _), n in single.items() if i == item} == {
+        (i, i): 3 for i in range(5)}
+    assert single == Counter({k: n for k, n in repeated.items() if k[1] < 10})
+    assert sum(n for k, n in repeated.items() if k[1] >= 10) == 6
+
+
 def test_fingerprints_within_the_radius_are_all_retrieved():
     import numpy as np
     rng = np.random.default_rng(5)
