@@ -16,34 +16,50 @@ from hourwise.plans.common import session
 from hourwise.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not in ``dropped``; rows without an id stay."""
-    return docs.join(small_side(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(
-        docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a number that only one row has, in the order of ``doc_id``.
+
+    The ids themselves serve when each is present and unique. Otherwise the rows are
+    written once with new numbers, rows without an id last.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").count() == 0:
+        return docs.withColumn("row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered rows whose number is not in ``dropped``, without the numbers."""
+    return rows.join(small_side(dropped.select("row").distinct()), "row", "left_anti").select(
+        [c for c in rows.columns if c != "row"])
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules of their language."""
-    verdicts = quality.judge_quality(docs, "doc_id", "text", "lang", tokenizer_file(PIECE_MODEL))
-    return _without(docs, verdicts.where("not kept"))
+    rows = _numbered(docs)
+    verdicts = quality.judge_quality(rows, "row", "text", "lang", tokenizer_file(PIECE_MODEL))
+    return _without(rows, verdicts.where("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document holds, and documents of which nothing is left."""
-    kept = line_dedup.dedup_lines(docs, "doc_id", "text")
+    kept = line_dedup.dedup_lines(_numbered(docs), "row", "text")
     return kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs, "doc_id", "text")
-    return _without(docs, groups.where("component_id != doc_id"))
+    rows = _numbered(docs)
+    groups = jaccard.near_duplicates(rows, "row", "text")
+    return _without(rows, groups.where("component_id != row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat an item of the benchmark."""
+    rows = _numbered(docs)
     items = read_table(spark, sf_dir, "benchmark")
-    return _without(docs, decontaminate.find_items(docs, "doc_id", "text", items, "item_id", "text"))
+    return _without(rows, decontaminate.find_items(rows, "row", "text", items, "item_id", "text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -351,3 +351,25 @@ def test_the_pipeline_drops_copies_and_keeps_clean_texts(spark):
     assert 0.5 * docs.count() < kept < docs.count()
     long = out.where(F.size(F.split("text", r"\s+")) > 20)      # not the rests of copied pages
     assert long.select("text").distinct().count() == long.count() > 0
+
+
+def test_stages_drop_single_rows_when_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    rng = random.Random(6)
+    page, other = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80))
+                   for _ in range(2))
+
+    def left(stage, *rows):
+        docs = spark.createDataFrame([(*r, "en") for r in rows],
+                                     "doc_id bigint, text string, lang string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, folder).collect()), key=str)
+
+    copies = [(1, page), (1, page), (None, page), (1, other)]
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        assert left(stage, *copies) == sorted([(1, page), (1, other)], key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks, (None, leak), (1, leak), (1, page)) == [
+        (1, page)]
+    assert left(corpus_pipeline.drop_poor_texts, (None, "too short"), (1, "short"), (1, page)) == [
+        (1, page)]
