@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.llm import (bpe, decontaminate, interpolation, jaccard, licenses, line_dedup, quality,
-                          shuffling, url_filter, warc)
+                          secret_scan, shuffling, url_filter, warc)
 from hourwise.plans.common import session
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
@@ -117,3 +117,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with all measures."""
     return quality.judge_quality(read_table(session(spark), folder, "documents"),
                                  "doc_id", "text", "lang", tokenizer_file(PIECE_MODEL))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each basic kind, and all their places."""
+    docs = read_table(session(spark), folder, "documents").select("doc_id", "text")
+    found = F.col("secrets")
+    basic = len(secret_scan.BASE_RULES)
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter(found, lambda s, n=n: s["rank"] == n)).cast("bigint")
+              .alias(f"n_{rule.kind}") for n, rule in enumerate(secret_scan.BASE_RULES)]
+    return secret_scan.scan_secrets(docs, "text").select(
+        "doc_id", *counts,
+        F.sha2(places(F.filter(found, lambda s: s["rank"] < basic)).cast("binary"), 256)
+        .alias("base_sha256"), places(found).alias("spans"))
