@@ -17,13 +17,15 @@ class MalformedInputError(RuntimeError):
     """Raised in strict mode when any payload or line is malformed."""
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Attach the strict CSV decode of each non-null payload (null payloads are dropped).
+def decode_messages(messages: DataFrame, empty: bool = False) -> DataFrame:
+    """Attach the strict CSV decode of each non-null payload.
+
+    Messages without a payload are dropped, or kept without a decode if ``empty`` is set.
 
     Adds ``valid``, ``account_id``, ``amount``, ``transaction_time`` (null unless
     valid) and ``reason`` (null when valid) to the message columns.
     """
-    return with_parsed_transaction(messages.where(F.col("value").isNotNull()),
+    return with_parsed_transaction(messages if empty else messages.where(F.col("value").isNotNull()),
                                    F.col("value").cast("string"))
 
 

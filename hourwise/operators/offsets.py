@@ -1,11 +1,11 @@
-"""Which micro-batch of a past run read each message, from the offsets the run logged."""
+"""Micro-batches over a topic: which one read each message, and which partition held it back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourwise.operators.sizing import small_side
+from hourwise.operators.sizing import small_side, stored
 
 # Ranges are matched by blocks of offsets, so a message meets only the few ranges of its block.
 OFFSET_BLOCK = 1 << 16
@@ -40,3 +40,41 @@ def with_batch(messages: DataFrame, offset_log: DataFrame, run_id: int,
              & (F.col("offset") >= F.col("low")) & (F.col("offset") < F.col("high")))
     return messages.join(ranges, place, "left").select(
         messages["*"], F.coalesce("batch_id", F.lit(LAST_BATCH)).alias(name))
+
+
+def holdup(progress: DataFrame, arrivals: DataFrame, partitions: list[int]) -> DataFrame:
+    """Per batch: the partition that lags most and how many messages wait for it.
+
+    ``progress`` has batch_id, arrived and read_to (the latest arrival read of each partition, in
+    microseconds); ``arrivals`` has batch_id and append_time of every message. ``mark``
+    is how far all partitions have been read, null while one is unread. A message
+    waits from its batch on until the mark has passed its arrival.
+    """
+    reads = F.array_sort(F.array(*(F.struct(
+        F.coalesce(F.element_at("read_to", F.lit(p)), F.lit(-2 ** 63)).alias("at"),
+        F.lit(p).alias("partition")) for p in partitions)))
+    unread = F.size("read_to") < len(partitions)
+    marks = stored(progress.select(
+        "batch_id", "arrived", F.when(~unread, F.timestamp_micros(reads[0]["at"])).alias("mark"),
+        reads[0]["partition"].alias("slowest_partition")), "marks")
+
+    # Each rise of the mark lets go the arrivals between it and the mark before.
+    first = F.lit(arrivals.agg(F.min("append_time")).first()[0])
+    order = Window.orderBy("batch_id")
+    hours = F.sequence(F.date_trunc("hour", "low"), F.date_trunc("hour", "mark"), F.expr("interval 1 hour"))
+    rises = (marks.where("mark is not null")
+             .select(F.col("batch_id").alias("release"), "mark",
+                     F.coalesce(F.lag("mark").over(order), first).alias("low"))
+             .where("low < mark").withColumn("hour", F.explode(hours)))
+    inside = ((F.date_trunc("hour", "append_time") == F.col("hour"))
+              & (F.col("append_time") >= F.col("low")) & (F.col("append_time") < F.col("mark")))
+    released = arrivals.join(small_side(rises), inside, "left")
+    steps = released.select(F.explode(F.array(
+        F.struct("batch_id", F.lit(1).alias("step")),
+        F.struct(F.greatest("batch_id", "release").alias("batch_id"),
+                 F.when(F.col("release").isNotNull(), -1).otherwise(0).alias("step")))).alias("s"))
+    # greatest() skips nulls, so a message never let go adds nothing to its own batch.
+    changes = steps.groupBy("s.batch_id").agg(F.sum("s.step").alias("change"))
+    waiting = F.sum(F.coalesce("change", F.lit(0))).over(order)
+    return marks.join(changes, "batch_id", "left").select(
+        "batch_id", "arrived", "mark", "slowest_partition", waiting.alias("waiting"))

@@ -26,8 +26,13 @@ def total(amount: Column | str) -> Column:
     The running total is wider, so only a final sum beyond 64 bits fails the job
     and not an intermediate one.
     """
+    return wide_total(amount).cast("bigint")
+
+
+def wide_total(amount: Column | str) -> Column:
+    """Sum of whole amounts as decimal(38,0), to be added up further."""
     column = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(column.cast("decimal(28,0)")).cast("bigint")
+    return F.sum(column.cast("decimal(28,0)"))
 
 
 def window_sum(df: DataFrame, keys: tuple[str, ...] = ("account_id",),

@@ -46,29 +46,47 @@ def topic_rows(spark: SparkSession, folder: str, name: str | None = "messages",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic of ``folder`` as a stream of decoded rows for the report job."""
     return report_job.decoded_message_rows(decode_messages(
-        folder_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger)))
+        folder_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger), empty=True))
+
+
+def topic_partitions(messages: DataFrame) -> list[int]:
+    """The partitions of a stored topic. A broker's topic has 0 up to their number."""
+    return sorted(row[0] for row in messages.select("partition").distinct().collect())
 
 
 def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id: int,
                checkpoint: str, arrival_col: str = "append_time",
                quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
-               quarantine: bool = True) -> report_job.HourlyReportJob:
+               quarantine: bool = True, partitions: list[int] | None = None,
+               progress_path: str | None = None) -> report_job.HourlyReportJob:
     """Drain ``rows`` through one writer run of the report job (a restart when
-    ``checkpoint`` was used before)."""
+    ``checkpoint`` was used before). With ``partitions``, rows that still wait for one of
+    them are counted at the end."""
     query = report_job.start(rows, table, checkpoint, run_id, arrival_col=arrival_col,
                              available_now=True,
                              quarantine_path=f"{checkpoint}-quarantine" if quarantine else None,
-                             quarantine_cols=quarantine_cols)
+                             quarantine_cols=quarantine_cols, partitions=partitions,
+                             progress_path=progress_path)
     report_job.drain(query)
-    return report_job.HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
-                                      arrival_col=arrival_col)
+    job = report_job.HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
+                                     arrival_col=arrival_col, partitions=partitions)
+    if partitions is not None:
+        job.settle(spark)
+    return job
+
+
+def run_topic_report(spark: SparkSession, folder: str, table: ReportTable, run_id: int,
+                     checkpoint: str) -> report_job.HourlyReportJob:
+    """Drain the topic of ``folder`` through the report job, whatever its partitions."""
+    return run_report(spark, topic_rows(spark, folder), table, run_id, checkpoint,
+                      partitions=topic_partitions(read_table(spark, folder, "messages")))
 
 
 def hourly_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic from the earliest offset into an empty report table; snapshot after."""
     session(spark)
     table = ReportTable(spark, scratch_dir(spark, "report-stream"))
-    run_report(spark, topic_rows(spark, folder), table, 1, scratch_dir(spark, "ckpt-report"))
+    run_topic_report(spark, folder, table, 1, scratch_dir(spark, "ckpt-report"))
     return table.snapshot()
 
 
@@ -90,16 +108,14 @@ def open_window_state(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the report stream, then read the hours still open from its checkpoint."""
     session(spark)
     table = ReportTable(spark, scratch_dir(spark, "report-stream"))
-    job = run_report(spark, topic_rows(spark, folder), table, 1,
-                     scratch_dir(spark, "ckpt-report"))
+    job = run_topic_report(spark, folder, table, 1, scratch_dir(spark, "ckpt-report"))
     return job.open_state(spark)
 
 
 def report_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the topic on a fresh checkpoint as a new run of the stored table."""
     table = stored_report_table(spark, folder, "report-replay")
-    run_report(spark, topic_rows(spark, folder), table, table.next_run_id(),
-               scratch_dir(spark, "ckpt-replay"))
+    run_topic_report(spark, folder, table, table.next_run_id(), scratch_dir(spark, "ckpt-replay"))
     return table.snapshot()
 
 

@@ -4,58 +4,120 @@ Reads the transaction topic (or a landing folder) from the start, decodes CSV
 strictly, sums amounts per account and event-time hour under a 5-second
 watermark, and upserts each closed hour into the keyed report table, one
 commit per micro-batch. Spark's checkpoint keeps the source offsets; the job
-keeps the open hourly sums, the greatest event time seen and the latest
-arrival (with the greatest event time strictly before it), versioned by batch
-id in a small ring of slots, in the same checkpoint folder.
+keeps the open hourly sums, the rows that still wait and the marks of its
+progress in the same checkpoint folder.
 
 Why ``foreachBatch`` and not ``withWatermark``: Spark moves its watermark only
 between micro-batches, so a row arriving inside a batch after a row that
 closed its hour would still be counted. The job's rule is per arrival: a row
 is dropped when any row that arrived strictly before it has pushed the
 watermark past its hour. Each micro-batch evaluates that rule exactly with
-joins and aggregates (:mod:`hourwise.operators.watermark`). As long as later
-batches hold later arrivals, the output does not depend on how arrivals are cut
-into batches, on the trigger interval, or on where the job was restarted.
-
-Exactly-once: batch ``N`` reads state version ``N - 1`` and writes version
-``N``; report files of ``(run_id, N)`` are committed after they are written
-and a committed batch is never rewritten. When Spark re-runs a batch after a
-failure it gets the same offsets, recomputes the same rows and overwrites the
-same files, so nothing is lost or counted twice.
+joins and aggregates (:mod:`hourwise.operators.watermark`).
+
+Several partitions: a micro-batch may read one partition further than
+another, so its rows are not yet all that arrived up to the latest of them. With
+``partitions`` given, the job notes how far each one has been read and counts a
+row only once every partition has been read past its arrival. Until then the row
+waits. The report then does not depend on how arrivals are cut into batches,
+on the trigger interval, or on where the job was restarted. :func:`settle`
+counts the waiting rows once nothing more is to come.
+
+Exactly-once: each batch reads the state of the one before it and writes the
+next; report files are committed after they are written and a committed batch
+is never rewritten. When Spark re-runs a batch after a failure it gets the same
+offsets, recomputes the same rows and overwrites the same files, so nothing is
+lost or counted twice. Open sums and waiting rows are logs of changes
+(:mod:`hourwise.streaming.levels`), so what a batch writes follows its own size.
 """
 
 from __future__ import annotations
 
 import argparse
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hourwise import schemas
 from hourwise.operators.ingest import MalformedInputError
 from hourwise.operators.keyed_table import ReportTable, RunExistsError
+from hourwise.operators.sizing import small_side
 from hourwise.operators.watermark import DELAY_SECONDS, hour_closures, mark_late
+from hourwise.operators.windows import wide_total
 from hourwise.session import configure
 from hourwise.sources.messages import payload_text
 from hourwise.sources.tables import read_or_empty
+from hourwise.streaming.levels import MergedLog
+
+# The marks of the last few batches are kept, in turn, in this many folders.
+MARK_SLOTS = 4
+SMALL_BATCH = 100_000      # rows
+
+# Sums are wider than 64 bits until their hour closes: only a final sum must fit.
+OPEN_SUMS = T.StructType([T.StructField("account_id", T.LongType()),
+                          T.StructField("log_ts", T.TimestampNTZType()),
+                          T.StructField("amount", T.DecimalType(38, 0))])
+WAITING = T.StructType([T.StructField("account_id", T.LongType()),
+                        T.StructField("amount", T.LongType()),
+                        T.StructField("transaction_time", T.TimestampNTZType()),
+                        T.StructField("arrival", T.LongType())])
+MARKS = T.StructType([T.StructField("version", T.LongType()),
+                      T.StructField("batch_id", T.LongType()),
+                      T.StructField("top", T.TimestampNTZType()),
+                      T.StructField("top_before_last", T.TimestampNTZType()),
+                      T.StructField("last_arrival", T.LongType()),
+                      T.StructField("read_to", T.MapType(T.IntegerType(), T.LongType()))])
+PROGRESS = T.StructType([T.StructField("batch_id", T.LongType()),
+                         T.StructField("arrived", T.LongType()),
+                         T.StructField("read_to", T.MapType(T.IntegerType(), T.LongType()))])
 
-STATE_DIR = "hour_sums"
-# State versions live in a ring of slots (batch id modulo the ring size): a batch
-# only reads the version of the batch before it, so older slots are overwritten
-# and the state folder stays bounded however long the job runs.
-STATE_SLOTS = 4
 
+def _newer(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
+@dataclass(frozen=True)
+class Marks:
+    """How far the job is after ``version`` batches.
+
+    ``top`` is the greatest event time counted or dropped so far, ``last_arrival`` the latest
+    arrival among those rows and ``top_before_last`` the greatest event time that arrived
+    strictly before it. ``read_to`` has the latest arrival read from each partition.
+    """
+
+    version: int = 0
+    batch_id: int = -1
+    top: dt.datetime | None = None
+    top_before_last: dt.datetime | None = None
+    last_arrival: int | None = None
+    read_to: dict[int, int] = field(default_factory=dict)
+
+    def low(self, partitions: list[int]) -> int | None:
+        """The arrival up to which every partition has been read; null while one is unread."""
+        reads = [self.read_to.get(p) for p in partitions]
+        return None if None in reads or not reads else min(reads)
+
+    def edge(self, delay: dt.timedelta) -> dt.datetime | None:
+        """Hours that start before this one's hour has begun are closed: their end is its start."""
+        return None if self.top is None else (self.top - delay).replace(
+            minute=0, second=0, microsecond=0)
 
-def _ntz_literal(value):
-    """A zone-less literal from a collected TIMESTAMP_NTZ value (a naive datetime)."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    def kept_from(self, delay: dt.timedelta) -> dt.datetime | None:
+        """Sums of hours from here on are kept: more rows of the last arrival may still add to them."""
+        return replace(self, top=self.top_before_last).edge(delay)
 
 
-def _delay(seconds: int):
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
+def _time(value: dt.datetime | None):
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _arrival_number(rows: DataFrame, arrival_col: str):
+    """The arrival key as a long (microseconds for times)."""
+    if isinstance(rows.schema[arrival_col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(arrival_col).cast("timestamp"))
+    return F.col(arrival_col).cast("long")
 
 
 @dataclass
@@ -65,7 +127,12 @@ class HourlyReportJob:
     Input rows carry ``account_id``, ``amount``, ``transaction_time`` (zone-less,
     ms), the arrival key named by ``arrival_col`` and ``reason`` (null when the
     row is valid). Malformed rows go to ``quarantine_path`` (one folder per
-    batch) or, with ``strict``, fail the batch.
+    batch) or, with ``strict``, fail the batch. Rows without a time and a reason are
+    messages without a payload; they only show how far a partition has been read.
+
+    ``partitions`` lists the partitions of the topic, named by ``partition`` in the rows. Without
+    it, later batches must hold later arrivals. With ``progress_path`` each batch also
+    records how many rows it read and how far each partition is.
     """
 
     table: ReportTable
@@ -76,44 +143,42 @@ class HourlyReportJob:
     quarantine_path: str | None = None
     quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason")
     strict: bool = False
+    partitions: list[int] | None = None
+    progress_path: str | None = None
 
-    # -- state ---------------------------------------------------------------
-    def _state_path(self, kind: str, version: int) -> str:
-        slot = version % STATE_SLOTS
-        return f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind={kind}/slot={slot}"
-
-    def load_state(self, spark: SparkSession, version: int):
-        """(event-time marks, open sums DataFrame) saved after batch ``version``.
+    def __post_init__(self):
+        root = self.checkpoint.rstrip("/")
+        self.marks_path = f"{root}/report_marks"
+        self.sums = MergedLog(f"{root}/open_sums", OPEN_SUMS)
+        self.waiting = MergedLog(f"{root}/waiting_rows", WAITING)
+        self.delay = dt.timedelta(seconds=self.delay_seconds)
 
-        The marks are the greatest event time so far (``top``), the latest
-        arrival seen (``last_arrival``, as a number) and the greatest event
-        time among rows that arrived strictly before it (``top_before_last``).
-        """
-        if version < 0:
-            return {"top": None, "top_before_last": None, "last_arrival": None}, \
-                spark.createDataFrame([], schemas.REPORT)
-        marks = read_or_empty(spark, self._state_path("top", version), _marks_schema()).collect()
-        if not marks or marks[0]["batch_id"] != version:
-            raise RuntimeError(f"state of batch {version} is missing below {self.checkpoint}")
-        sums = spark.read.schema(schemas.REPORT).parquet(self._state_path("open", version))
-        found = marks[0].asDict()
-        found.pop("batch_id")
-        return found, sums
-
-    def _save_state(self, spark: SparkSession, version: int, marks: dict, sums: DataFrame) -> None:
-        sums.write.mode("overwrite").parquet(self._state_path("open", version))
-        row = (marks["top"], marks["top_before_last"], marks["last_arrival"], version)
-        (spark.createDataFrame([row], _marks_schema())
-              .coalesce(1).write.mode("overwrite").parquet(self._state_path("top", version)))
+    # -- state ---------------------------------------------------------------
+    def marks(self, spark: SparkSession, before: int | None = None) -> Marks:
+        """The marks of the latest state, or of that before batch ``before``."""
+        rows = read_or_empty(spark, self.marks_path, MARKS).select(MARKS.names).collect()
+        known = [Marks(**row.asDict()) for row in rows if before is None or row["batch_id"] < before]
+        latest = max(known, key=lambda m: m.version, default=Marks())
+        if before is not None and latest.batch_id != before - 1:
+            raise RuntimeError(f"state of batch {before - 1} is missing below {self.checkpoint}")
+        return latest
+
+    def _save_marks(self, spark: SparkSession, marks: Marks) -> None:
+        row = tuple(getattr(marks, name) for name in MARKS.names)
+        (spark.createDataFrame([row], MARKS).coalesce(1).write.mode("overwrite")
+              .parquet(f"{self.marks_path}/slot={marks.version % MARK_SLOTS}"))
+
+    @staticmethod
+    def _sums_from(rows: DataFrame, edge: dt.datetime | None) -> DataFrame:
+        """Summed-up rows of the hours from ``edge`` on."""
+        later = F.lit(True) if edge is None else F.col("log_ts") >= _time(edge)
+        return rows.where(later).groupBy("account_id", "log_ts").agg(wide_total("amount").alias("amount"))
 
     def open_state(self, spark: SparkSession) -> DataFrame:
         """Open hourly sums of the latest saved batch (empty before the first batch)."""
-        tops = read_or_empty(spark, f"{self.checkpoint.rstrip('/')}/{STATE_DIR}/kind=top",
-                             _marks_schema())
-        latest = tops.agg(F.max("batch_id")).collect()[0][0]
-        if latest is None:
-            return spark.createDataFrame([], schemas.REPORT)
-        return spark.read.schema(schemas.REPORT).parquet(self._state_path("open", int(latest)))
+        marks = self.marks(spark)
+        return self._sums_from(self.sums.read(spark, marks.version), marks.edge(self.delay)).select(
+            "account_id", "log_ts", F.col("amount").cast("bigint").alias("amount"))
 
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,11 +186,38 @@ class HourlyReportJob:
         configure(spark)
         batch = batch.persist()
         try:
-            self._process(spark, batch, int(batch_id))
+            self._set_aside(batch, int(batch_id))
+            prior = self.marks(spark, before=int(batch_id))
+            rows = batch.withColumn("arrival", _arrival_number(batch, self.arrival_col))
+            marks = replace(prior, version=prior.version + 1, batch_id=int(batch_id))
+            if self.partitions is not None or self.progress_path:
+                marks = self._read_further(spark, rows, marks)
+            rows = rows.where(F.col("reason").isNull() & F.col("transaction_time").isNotNull()).select(
+                WAITING.names)
+            if self.partitions is not None:
+                rows = self._release(spark, rows, prior, marks)
+            self._count(spark, rows, prior, marks)
         finally:
             batch.unpersist()
 
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+    def settle(self, spark: SparkSession) -> None:
+        """Count all waiting rows. Call it when the query has stopped and nothing more is to come.
+
+        If the job is resumed all the same, rows read then arrive after those counted here.
+        """
+        configure(spark)
+        prior = self.marks(spark)
+        low = prior.low(self.partitions or [])
+        rows = self.waiting.read(spark, prior.version)
+        rows = rows if low is None else rows.where(F.col("arrival") >= low)
+        if rows.limit(1).count():
+            marks = replace(prior, version=prior.version + 1, read_to={
+                p: max([*prior.read_to.values(), rows.agg(F.max("arrival")).first()[0]]) + 1
+                for p in self.partitions})
+            self.waiting.append(marks.version, rows.limit(0), lambda all_rows: all_rows.limit(0))
+            self._count(spark, rows, prior, marks)
+
+    def _set_aside(self, batch: DataFrame, batch_id: int) -> None:
         malformed = batch.where(F.col("reason").isNotNull())
         if self.strict and malformed.limit(1).count() > 0:
             raise MalformedInputError(
@@ -134,84 +226,83 @@ class HourlyReportJob:
             (malformed.select(*self.quarantine_cols)
                       .write.mode("overwrite")
                       .parquet(f"{self.quarantine_path}/run_id={self.run_id}/batch_id={batch_id}"))
-        rows = (batch.where(F.col("reason").isNull())
-                     .select("account_id", "amount", "transaction_time", self.arrival_col)
-                     .withColumn("_arrival_n", _arrival_number(batch, self.arrival_col)))
-        prior, prior_open = self.load_state(spark, batch_id - 1)
-        marks = _advance_marks(rows, prior)
-
-        marked = mark_late(rows, hour_closures(rows, arrival_col=self.arrival_col,
-                                               delay_seconds=self.delay_seconds),
-                           arrival_col=self.arrival_col)
-        late = F.col("late")
-        if prior["last_arrival"] is not None:
-            # Rows of earlier batches arrived before this batch, except those that
-            # share the latest arrival seen so far: they arrive together with it.
-            def seen_before(value):
-                if value is None:
-                    return F.lit(None).cast("timestamp_ntz")
-                return _ntz_literal(value) - _delay(self.delay_seconds)
-            prior_mark = (F.when(F.col("_arrival_n") == F.lit(prior["last_arrival"]),
-                                 seen_before(prior["top_before_last"]))
-                           .otherwise(seen_before(prior["top"])))
-            late = late | F.coalesce(
-                F.col("log_ts") + F.expr("INTERVAL 1 HOUR") <= prior_mark, F.lit(False))
-        partial = (marked.where(~late)
-                         .groupBy("account_id", "log_ts")
-                         .agg(F.sum("amount").cast("bigint").alias("amount")))
-        merged = (prior_open.unionByName(partial)
-                            .groupBy("account_id", "log_ts")
-                            .agg(F.sum("amount").cast("bigint").alias("amount"))
-                            .persist())
+
+    def _read_further(self, spark: SparkSession, rows: DataFrame, marks: Marks) -> Marks:
+        """Marks with the latest arrival of each partition in the batch; one row each is collected."""
+        found = rows.groupBy("partition").agg(F.max("arrival"), F.count(F.lit(1))).collect()
+        read_to = dict(marks.read_to)
+        for partition, latest, _ in found:
+            read_to[partition] = _newer(read_to.get(partition), latest)
+        if self.progress_path:
+            (spark.createDataFrame([(marks.batch_id, sum(n for *_, n in found), read_to)], PROGRESS)
+                  .coalesce(1).write.mode("overwrite").parquet(f"{self.progress_path}/of={marks.batch_id}"))
+        return replace(marks, read_to=read_to)
+
+    def _release(self, spark: SparkSession, rows: DataFrame, prior: Marks, marks: Marks) -> DataFrame:
+        """Store the rows that must wait; return those, new or stored, that need not any more."""
+        before, low = prior.low(self.partitions), marks.low(self.partitions)
+        arrived = F.lit(False) if low is None else F.col("arrival") < F.lit(low)
+        # What was let go earlier lies below the mark of that time.
+        held = self.waiting.read(spark, prior.version)
+        held = held if before is None else held.where(F.col("arrival") >= before)
+        self.waiting.append(marks.version, rows.where(~arrived), lambda all_rows: all_rows.where(~arrived))
+        return rows.where(arrived).unionByName(held.where(arrived))
+
+    def _count(self, spark: SparkSession, rows: DataFrame, prior: Marks, marks: Marks) -> None:
+        """Add ``rows`` to the open sums, write the hours that close, and save the state."""
+        rows = rows.persist()
         try:
-            if marks["top"] is None:
-                closed_flag = F.lit(False)
-            else:
-                mark = _ntz_literal(marks["top"]) - _delay(self.delay_seconds)
-                closed_flag = F.col("log_ts") + F.expr("INTERVAL 1 HOUR") <= mark
-            self.table.write_batch(merged.where(closed_flag), self.run_id, batch_id)
-            self._save_state(spark, batch_id, marks, merged.where(~closed_flag))
+            n, top, first, last = rows.agg(F.count(F.lit(1)), F.max("transaction_time"),
+                                           F.min("arrival"), F.max("arrival")).first()
+            together = n > 0 and prior.last_arrival is not None and first <= prior.last_arrival
+            if n:
+                marks = self._advance(rows, marks, top, last)
+            closures = hour_closures(rows, arrival_col="arrival", delay_seconds=self.delay_seconds)
+            # There are at most as many hours as rows; only a large batch needs them counted.
+            closures = F.broadcast(closures) if n <= SMALL_BATCH else small_side(closures)
+            marked = mark_late(rows, closures, arrival_col="arrival")
+            late = F.col("late")
+            if prior.last_arrival is not None:
+                # Earlier rows arrived before these, except for those that share the latest arrival.
+                closed = F.when(F.col("arrival") == prior.last_arrival, _time(
+                    prior.kept_from(self.delay))).otherwise(_time(prior.edge(self.delay)))
+                late = late | F.coalesce(F.col("log_ts") < closed, F.lit(False))
+            sums = (marked.where(~late).groupBy("account_id", "log_ts")
+                          .agg(wide_total("amount").alias("amount")).persist())
+            before, edge = prior.edge(self.delay), marks.edge(self.delay)
+            if edge is not None and (edge != before or together):
+                self.table.write_batch(self._closing(spark, sums, prior, edge), self.run_id,
+                                       marks.version - 1)
+            kept = marks.kept_from(self.delay)
+            self.sums.append(marks.version, self._sums_from(sums, kept),
+                             lambda all_rows: self._sums_from(all_rows, kept))
+            sums.unpersist()
+            self._save_marks(spark, marks)
         finally:
-            merged.unpersist()
-
-
-def _arrival_number(df: DataFrame, arrival_col: str):
-    """The arrival key as a long (microseconds for times), for exact literals."""
-    dtype = df.schema[arrival_col].dataType
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(arrival_col))
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.col(arrival_col).cast("timestamp"))
-    return F.col(arrival_col).cast("long")
-
-
-def _newer(a, b):
-    return b if a is None else a if b is None else max(a, b)
-
-
-def _advance_marks(rows: DataFrame, prior: dict) -> dict:
-    """Event-time marks after adding the batch ``rows`` (arrivals follow prior batches)."""
-    stats = rows.agg(F.max("transaction_time").alias("top"),
-                     F.max("_arrival_n").alias("last")).collect()[0]
-    if stats["last"] is None:
-        return dict(prior)
-    last = _newer(prior["last_arrival"], stats["last"])
-    before_last = (rows.where(F.col("_arrival_n") < F.lit(last))
-                       .agg(F.max("transaction_time")).collect()[0][0])
-    if prior["last_arrival"] is None or last > prior["last_arrival"]:
-        carried = prior["top"]
-    else:
-        carried = prior["top_before_last"]
-    return {"top": _newer(prior["top"], stats["top"]),
-            "top_before_last": _newer(carried, before_last),
-            "last_arrival": last}
-
-
-def _marks_schema():
-    return T.StructType([T.StructField("top", T.TimestampNTZType()),
-                         T.StructField("top_before_last", T.TimestampNTZType()),
-                         T.StructField("last_arrival", T.LongType()),
-                         T.StructField("batch_id", T.LongType())])
+            rows.unpersist()
+
+    def _advance(self, rows: DataFrame, marks: Marks, top: dt.datetime, last: int) -> Marks:
+        """The marks with ``rows`` added; ``top`` and ``last`` are their latest times."""
+        last = _newer(marks.last_arrival, last)
+        if self.partitions is not None:
+            # Rows that arrive together are let go together: none can follow.
+            before = _newer(marks.top, top)
+        else:
+            before = _newer(marks.top_before_last if marks.last_arrival == last else marks.top,
+                            rows.where(F.col("arrival") < last).agg(F.max("transaction_time")).first()[0])
+        return replace(marks, top=_newer(marks.top, top), last_arrival=last, top_before_last=before)
+
+    def _closing(self, spark: SparkSession, sums: DataFrame, prior: Marks, edge: dt.datetime) -> DataFrame:
+        """Totals of the hours before ``edge`` that were open before, or that ``sums`` still adds to."""
+        before, kept = prior.edge(self.delay), prior.kept_from(self.delay)
+        known = self.sums.read(spark, prior.version)
+        known = known if kept is None else known.where(F.col("log_ts") >= _time(kept))
+        new = F.lit(True) if before is None else F.col("added") | (F.col("log_ts") >= _time(before))
+        return (known.withColumn("added", F.lit(False))
+                .unionByName(sums.withColumn("added", F.lit(True)))
+                .where(F.col("log_ts") < _time(edge)).groupBy("account_id", "log_ts")
+                .agg(wide_total("amount").cast("bigint").alias("amount"), F.max("added").alias("added"))
+                .where(new).drop("added"))
 
 
 def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
@@ -238,13 +329,16 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
           arrival_col: str = "append_time", available_now: bool = False,
           interval: str = "1 second", quarantine_path: str | None = None,
           quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
-          strict: bool = False, query_name: str | None = None) -> StreamingQuery:
+          strict: bool = False, query_name: str | None = None,
+          partitions: list[int] | None = None,
+          progress_path: str | None = None) -> StreamingQuery:
     """Start a writer run of the report over the streaming ``rows``.
 
     A fresh checkpoint starts a new run and is refused if ``run_id`` already
     has rows or commits in the table; an existing checkpoint resumes its run
     (offsets, open sums and batch ids continue). ``available_now`` drains what
-    is there and stops; otherwise a batch runs every ``interval``.
+    is there and stops; otherwise a batch runs every ``interval``. A topic of several
+    partitions needs ``partitions``, the list of their numbers.
     """
     spark = rows.sparkSession
     configure(spark)
@@ -253,7 +347,8 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
                              "a fresh checkpoint needs a new run id")
     job = HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
                           arrival_col=arrival_col, quarantine_path=quarantine_path,
-                          quarantine_cols=quarantine_cols, strict=strict)
+                          quarantine_cols=quarantine_cols, strict=strict,
+                          partitions=partitions, progress_path=progress_path)
     writer = (rows.writeStream.foreachBatch(job.process)
                   .option("checkpointLocation", checkpoint))
     if query_name:
@@ -293,6 +388,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--messages-table", default=None,
                         help="read only <name>.parquet in the messages folder")
     parser.add_argument("--topic", default="transactions")
+    parser.add_argument("--partitions", type=int, default=1, help="partitions of the topic")
     parser.add_argument("--table", required=True, help="report table folder")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--run-id", type=int, required=True)
@@ -309,11 +405,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = configure(SparkSession.builder.appName("hourly-report").getOrCreate())
     raw = (kafka_stream(spark, args.bootstrap, args.topic) if args.bootstrap
            else folder_stream(spark, args.messages_folder, args.messages_table))
-    rows = decoded_message_rows(decode_messages(raw))
+    rows = decoded_message_rows(decode_messages(raw, empty=True))
     query = start(rows, ReportTable(spark, args.table), args.checkpoint, args.run_id,
                   available_now=args.available_now,
                   interval="1 second" if args.checkpointing else "0 seconds",
-                  quarantine_path=args.quarantine, strict=args.strict)
+                  quarantine_path=args.quarantine, strict=args.strict,
+                  partitions=list(range(args.partitions)))
     query.awaitTermination()
 
 

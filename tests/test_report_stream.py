@@ -3,14 +3,18 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hourwise.operators.ingest import MalformedInputError
 from hourwise.operators.keyed_table import ReportTable, RunExistsError
 from hourwise.plans.streams import run_report, topic_rows
 from hourwise.session import scratch_dir
+from hourwise.schemas import MESSAGES
 from hourwise.streaming import native, report_job
+from hourwise.streaming.levels import MergedLog
 from tests.builders import messages
 
+T_INT = StructType([StructField("n", IntegerType())])
 T = dt.datetime(2000, 1, 1)
 
 # Scripted arrivals, one file per step; each step is also a restart.
@@ -139,6 +143,54 @@ def test_rows_arriving_together_never_close_each_others_hour(spark):
     assert len(split.commits().collect()) >= 1
 
 
+def report(spark, folder, partitions=None):
+    """Snapshot and job after draining ``folder``, one micro-batch per file."""
+    table = ReportTable(spark, scratch_dir(spark, "t-report"))
+    job = run_report(spark, topic_rows(spark, folder, name=None, max_files_per_trigger=1), table, 1,
+                     scratch_dir(spark, "t-ckpt"), partitions=partitions)
+    return snapshot(table), job
+
+
+@pytest.mark.parametrize("cut", [[0, 1, 2, 3, 4, 5], [0, 0, 0, 0, 0, 1], [0, 1, 1, 0, 0, 1]])
+def test_interleaved_partitions_give_one_report_for_any_cut(spark, cut):
+    """A batch may read one partition ahead of another; arrivals still decide what is late."""
+    payloads = ["1,1,2000-01-01 01:00:00", "1,2,2000-01-01 02:00:05", "1,4,2000-01-01 01:30:00",
+                "2,8,2000-01-01 01:40:00", "2,16,2000-01-01 03:30:00", None]
+    # Partition 0 holds the first, second and third message, partition 1 the others.
+    minutes, parts = [1, 5, 6, 3, 7, 9], [0, 0, 0, 1, 1, 1]
+    rows = messages(spark, payloads, arrivals=[T + dt.timedelta(minutes=m) for m in minutes])
+    rows = [row.asDict() | {"partition": p} for row, p in zip(rows.collect(), parts)]
+    folder = scratch_dir(spark, "t-topic")
+    for n in sorted(set(cut)):
+        spark.createDataFrame([r for r, c in zip(rows, cut) if c == n], MESSAGES).coalesce(1).write.parquet(
+            f"{folder}/{n}")
+    found, job = report(spark, folder, [0, 1])
+    assert found == {(1, 1): 1, (2, 1): 8, (1, 2): 2}
+    assert [tuple(r)[2] for r in job.open_state(spark).collect()] == [16]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_only_a_final_sum_must_fit_into_64_bits(spark, files):
+    top = 2 ** 63 - 1
+    payloads = [f"1,{v},2000-01-01 01:00:00" for v in (top, 1, -5)] + ["1,0,2000-01-01 03:00:00"]
+    folder = scratch_dir(spark, "t-topic")
+    for n in range(files):
+        part = payloads[n::files] if files == 1 else payloads[n:n + 1] + payloads[3:][:n == 2]
+        messages(spark, part, arrivals=[T + dt.timedelta(minutes=n)] * len(part)).coalesce(1).write.parquet(
+            f"{folder}/{n}")
+    assert report(spark, folder)[0] == {(1, 1): top - 4}
+
+
+def test_state_log_writes_what_is_new_and_merges_in_turn(spark):
+    log = MergedLog(scratch_dir(spark, "t-log"), T_INT)
+    for version in range(1, 12):
+        log.append(version, spark.createDataFrame([(version,)], T_INT), lambda rows: rows.where("n != 3"))
+        seen = sorted(r[0] for r in log.read(spark, version).collect())
+        assert seen == [n for n in range(1, version + 1) if n != 3 or version == 3]
+        # The state before stays readable, in case its batch is run again.
+        assert log.read(spark, version - 1).count() >= version - 2
+
+
 def test_scan_lists_every_message_once_across_a_restart(spark):
     from hourwise.plans.streams import scan_messages
     from hourwise.sources.messages import folder_stream
