@@ -7,12 +7,12 @@ downstream consumers, and names the days that a daily table must refresh.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourwise.operators.keyed_table import BATCH, COMPLETED, KEYS
 from hourwise.operators.sizing import stored
-from hourwise.operators.windows import total
+from hourwise.operators.windows import total, wide_total
 from hourwise.sources.tables import read_or_empty
 
 DAILY_SCHEMA = "account_id bigint, log_date date, amount bigint, hours bigint"
@@ -91,3 +91,57 @@ def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The daily table at ``path``; empty before its first refresh."""
     empty = spark.createDataFrame([], DAILY_SCHEMA)
     return read_or_empty(spark, path, empty.schema).select(empty.columns)
+
+
+def value_history(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every amount that readers saw for a key: ``amount``, ``valid_from`` and ``valid_to``.
+
+    Periods follow each other without gaps; the last one has no end. A commit that leaves the
+    amount as it was starts none. Batches committed at the same instant take effect together.
+    """
+    times = (commits.where((F.col("state") == COMPLETED) & F.col("committed_at").isNotNull())
+                    .groupBy(*BATCH).agg(F.min("committed_at").alias("valid_from")))
+    order = Window.partitionBy(*KEYS).orderBy("valid_from")
+    row = F.struct(*BATCH, F.col("amount").isNotNull(), "amount")
+    # The row of the greatest batch so far is the one that readers see.
+    seen = (log.join(times, BATCH)
+            .groupBy(*KEYS, "valid_from").agg(F.max(row).alias("row"))
+            .withColumn("row", F.max("row").over(order)))
+    before = F.lag("row").over(order)
+    return (seen.withColumn("new", before.isNull()
+                            | ~before["amount"].eqNullSafe(F.col("row.amount")))
+            .where("new").select(*KEYS, F.col("row.amount").alias("amount"), "valid_from",
+                                 F.lead("valid_from").over(order).alias("valid_to")))
+
+
+def compare_reports(right: DataFrame, stored_rows: DataFrame) -> DataFrame:
+    """Keys on which two reports differ: ``missing`` or ``wrong`` in the stored one, or ``unbacked``.
+
+    ``amount`` is the right amount and ``stored_amount`` the stored one.
+    """
+    both = (right.withColumn("right", F.lit(True)).join(
+        stored_rows.select(*KEYS, F.col("amount").alias("stored_amount"), F.lit(True).alias("known")),
+        list(KEYS), "full"))
+    finding = (F.when(F.col("known").isNull(), "missing").when(F.col("right").isNull(), "unbacked")
+               .when(~F.col("amount").eqNullSafe(F.col("stored_amount")), "wrong"))
+    return (both.select(*KEYS, finding.alias("finding"), "amount", "stored_amount")
+            .where("finding is not null"))
+
+
+def account_statements(transactions: DataFrame) -> DataFrame:
+    """Per account and day: number of transactions, opening, money in and out, and closing.
+
+    Amounts are summed beyond 64 bits; only a result that does not fit fails the job. The
+    running balance passes over days, not over transactions.
+    """
+    amount = F.coalesce("amount", F.lit(0))
+    days = (transactions.groupBy("account_id", F.to_date("transaction_time").alias("tx_date"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 wide_total(F.greatest(amount, F.lit(0))).alias("money_in"),
+                 wide_total(F.least(amount, F.lit(0))).alias("money_out")))
+    order = Window.partitionBy("account_id").orderBy("tx_date")
+    change = F.col("money_in") + F.col("money_out")
+    closing = F.sum(change.cast("decimal(28,0)")).over(order)
+    return days.select("account_id", "tx_date", "transactions", *(c.cast("bigint").alias(name) for name, c in (
+        ("opening", closing - change), ("money_in", F.col("money_in")),
+        ("money_out", F.col("money_out")), ("closing", closing))))

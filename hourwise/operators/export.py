@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions.csv import encode_transaction
 from hourwise.functions.keys import account_to_key
 from hourwise.functions.timecols import to_millis
+from hourwise.operators.sizing import small_side, stored
 
-# Folder layout: one folder per key bucket, so all messages of a key share a file group.
-DEFAULT_BUCKETS = 64
+TASK_ROWS = 2_000_000      # messages that one task writes
+MOST_BUCKETS = 1024        # subfolders; each holds all messages of its keys
 
 
 def csv_payloads(transactions: DataFrame) -> DataFrame:
@@ -48,19 +51,23 @@ def write_messages_to_kafka(messages: DataFrame, bootstrap_servers: str, topic:
              .save())
 
 
-def write_messages_to_folder(messages: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
-                             spread: int = 8) -> None:
-    """Write messages to a folder, one subfolder per key bucket.
+def write_messages_to_folder(messages: DataFrame, path: str, task_rows: int = TASK_ROWS) -> None:
+    """Write messages to a folder, one subfolder per group of keys.
 
-    All messages of a key land in the same bucket folder (file group). A hot
-    key's bucket is written by up to ``spread`` tasks at once, chosen by a
-    hash of the payload, so one account holding much of the data does not
-    serialise the write.
+    All messages of a key land in the same subfolder. Messages are first counted by key:
+    their number gives that of the writing tasks, about one for ``task_rows`` rows, and keys
+    with more rows than that are shared out over several tasks.
     """
-    bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int")
-    salt = F.pmod(F.xxhash64("value", "timestamp"), F.lit(spread))
-    (messages.withColumn("bucket", bucket)
-             .repartition("bucket", salt)
+    counts = stored(messages.groupBy("key").count(), "messages-by-key")
+    tasks = F.ceil(F.col("count") / task_rows)
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    width = max(1, math.ceil(total / task_rows))
+    heavy = small_side(counts.where(tasks > 1).select("key", tasks.alias("tasks")))
+    slot = F.pmod(F.xxhash64("key"), F.lit(width))
+    part = F.floor(F.rand(seed=1) * F.coalesce("tasks", F.lit(1)))
+    (messages.join(heavy, "key", "left")
+             .withColumn("bucket", (slot % MOST_BUCKETS).cast("int"))
+             .repartition(width, slot, part).drop("tasks")
              .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 

@@ -14,6 +14,13 @@ batch rewrites identical files or is skipped once committed. Compaction writes
 the current rows as run 0, batch 0 into a new folder, so any later batch of any
 run still wins over it.
 
+Folding compacts the table in place while it is written to::
+
+    folded_rows/fold=N/*.parquet       one row per key, with the batch it came from
+    folded_batches/fold=N/*.parquet    the batches it stands for, written last
+
+Readers take the latest complete fold in place of these batches and layer all others on it.
+
 A table may be opened over an existing read-only log and commit log (``base``);
 new batches then go to the table's own folder and reads see both.
 """
@@ -22,13 +29,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourwise import schemas
 from hourwise.functions.timecols import hour_start
+from hourwise.operators.sizing import stored
 from hourwise.sources.tables import read_or_empty
 
 KEYS = list(schemas.REPORT_KEYS)
 BATCH = ["run_id", "batch_id"]
+LOG = schemas.REPORT_LOG.names
+FOLDED = T.StructType([*(schemas.REPORT_LOG[name] for name in BATCH), T.StructField("fold", T.LongType())])
 COMPLETED = "completed"
 
 
@@ -166,8 +177,49 @@ class ReportTable:
         return f"{self.path}/commits"
 
     def _own_log(self) -> DataFrame:
-        return read_or_empty(self.spark, self.log_path, schemas.REPORT_LOG).select(
-            *[f.name for f in schemas.REPORT_LOG.fields])
+        return read_or_empty(self.spark, self.log_path, schemas.REPORT_LOG).select(LOG)
+
+    def _latest_fold(self) -> tuple[int, DataFrame]:
+        """Number of the latest complete fold (0 for none) and the batches in it."""
+        folds = read_or_empty(self.spark, f"{self.path}/folded_batches", FOLDED)
+        latest = folds.agg(F.max("fold")).first()[0] or 0
+        return latest, folds.where(F.col("fold") == latest).select(*BATCH)
+
+    def _folded_rows(self, fold: int) -> DataFrame:
+        if not fold:
+            return self.spark.createDataFrame([], schemas.REPORT_LOG)
+        return self.spark.read.schema(schemas.REPORT_LOG).parquet(f"{self.path}/folded_rows/fold={fold}")
+
+    def fold(self, until: str) -> None:
+        """Keep one row per key of all batches committed by ``until``, a past time (UTC).
+
+        The writer may go on meanwhile. Each kept row stays with its own batch, so a batch
+        that is committed later, even one with a smaller number, takes its right place. Files
+        of the folded batches are not read any more and may be removed once no reader uses them.
+        """
+        last, folded = self._latest_fold()
+        at = F.lit(until).cast("timestamp")
+        done = completed_batches(self.commits().where(F.col("committed_at") <= at)).union(folded).distinct()
+        done = stored(done, "folded-batches")
+        order = F.struct(*BATCH, F.col("amount").isNotNull(), "amount")
+        rows = (self._folded_rows(last).unionByName(
+                    self.log().join(folded, BATCH, "left_anti").join(done, BATCH, "left_semi"))
+                .groupBy(*KEYS).agg(F.max_by(F.struct("amount", *BATCH), order).alias("row"))
+                .select(*KEYS, "row.*"))
+        (rows.select(LOG).repartitionByRange(*KEYS).sortWithinPartitions(*KEYS)
+             .write.mode("overwrite").parquet(f"{self.path}/folded_rows/fold={last + 1}"))
+        done.write.mode("overwrite").parquet(f"{self.path}/folded_batches/fold={last + 1}")
+
+    def rows_in_use(self) -> DataFrame:
+        """Rows that readers may need now or later, each once.
+
+        These are the folded rows and those of all other batches but the failed ones.
+        """
+        fold, folded = self._latest_fold()
+        failed = (self.commits().groupBy(*BATCH)
+                  .agg(F.min(F.col("state") == "failed").alias("failed")).where("failed"))
+        others = (self.log().join(folded, BATCH, "left_anti").join(failed, BATCH, "left_anti"))
+        return self._folded_rows(fold).unionByName(others.distinct()).select(*KEYS, *BATCH, "amount")
 
     def _own_commits(self) -> DataFrame:
         return read_or_empty(self.spark, self.commits_path, schemas.REPORT_COMMITS).select(
@@ -194,13 +246,17 @@ class ReportTable:
         between stays invisible as a whole. Each log is read with its own commits:
         a new commit never shows unrecorded rows of the stored table.
         """
-        done = completed_batches(self._own_commits())
-        visible = self._own_log().join(done, BATCH, "left_semi")
+        fold, folded = self._latest_fold()
+
+        def visible(log: DataFrame, commits: DataFrame) -> DataFrame:
+            done = completed_batches(commits)
+            return log.select(LOG).join(
+                done.join(folded, BATCH, "left_anti") if fold else done, BATCH, "left_semi")
+
+        rows = visible(self._own_log(), self._own_commits())
         if self.base_log is not None and self.base_commits is not None:
-            stored = self.base_log.select(*visible.columns)
-            visible = visible.unionByName(
-                stored.join(completed_batches(self.base_commits), BATCH, "left_semi"))
-        return latest_per_key(visible)
+            rows = rows.unionByName(visible(self.base_log, self.base_commits))
+        return latest_per_key(rows.unionByName(self._folded_rows(fold)) if fold else rows)
 
     def next_run_id(self) -> int:
         """One more than the greatest run id in the commit log (1 for a new table)."""
@@ -281,7 +337,7 @@ class ReportTable:
     def compact_to(self, path: str) -> "ReportTable":
         """Write the current rows into a new table at ``path`` as run 0, batch 0.
 
-        Run it while the writer is stopped. The source table is not changed.
+        Run it while the writer is stopped, or use ``fold``. The source table is not changed.
         Rows are range-partitioned on the key so each file covers a narrow key
         range and account lookups skip most files.
         """

@@ -23,10 +23,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         report_table.report_compaction, report_table.keyed_upsert,
         backfills.hourly_report_backfill, backfills.archive_backfill,
         backfills.full_history_report, backfills.events_hourly_report,
+        backfills.account_statement, backfills.report_repair,
         arrivals.watermark_close, arrivals.late_rows, arrivals.lateness_profile,
         arrivals.watermark_timeline, arrivals.stream_batch_reconciliation,
         arrivals.per_partition_watermark_report, arrivals.watermark_delay_tradeoff,
         changes.report_change_feed, changes.daily_rollup_refresh,
+        changes.report_value_history, streams.report_live_compaction,
         streams.hourly_report_stream, streams.open_window_state, streams.report_replay,
         streams.events_closed_stream, streams.message_stream_scan,
         streams.native_watermark_report, streams.report_stream_kafka_order,

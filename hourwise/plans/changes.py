@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.operators import changes
 from hourwise.operators.keyed_table import committed_snapshot
-from hourwise.plans.common import session
-from hourwise.plans.report_table import latest_per_key_sql
+from hourwise.plans.common import latest_per_key_sql, session
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
 
@@ -40,6 +39,26 @@ WHERE (account_id, CAST(log_ts AS DATE)) IN (
   SELECT (account_id, CAST(log_ts AS DATE)) FROM ({REPORT_CHANGE_FEED_SQL}) d)
 GROUP BY ALL"""
 
+REPORT_VALUE_HISTORY_SQL = """
+WITH c AS (SELECT run_id, batch_id, min(committed_at) AS t FROM report_commits
+           WHERE state = 'completed' AND committed_at IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT DISTINCT account_id, log_ts, t FROM report_log JOIN c USING (run_id, batch_id)),
+s AS (SELECT e.account_id, e.log_ts, e.t, (SELECT arg_max({'a': l.amount},
+             (l.run_id, l.batch_id, l.amount IS NOT NULL, coalesce(l.amount, 0)))
+        FROM report_log l JOIN c USING (run_id, batch_id)
+        WHERE l.account_id = e.account_id AND l.log_ts = e.log_ts AND c.t <= e.t).a AS amount FROM e),
+n AS (SELECT *, row_number() OVER w = 1 OR amount IS DISTINCT FROM lag(amount) OVER w AS new
+      FROM s WINDOW w AS (PARTITION BY account_id, log_ts ORDER BY t))
+SELECT account_id, log_ts, amount, t AS valid_from,
+       lead(t) OVER (PARTITION BY account_id, log_ts ORDER BY t) AS valid_to FROM n WHERE new"""
+
+
+def report_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every amount that readers of the report table saw, and from when until when."""
+    session(spark)
+    return changes.value_history(read_table(spark, folder, "report_log"),
+                                 read_table(spark, folder, "report_commits"))
+
 
 def report_change_feed(spark: SparkSession, folder: str, since: str = SINCE,
                        until: str = UNTIL) -> DataFrame:

@@ -98,3 +98,21 @@ EVENTS_AS_TRANSACTIONS_SQL = """
 SELECT event_id, user_id AS account_id, CAST(round(value * 100) AS BIGINT) AS amount,
        date_trunc('millisecond', CAST(ts AS TIMESTAMP)) AS transaction_time
 FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL"""
+
+# The report table as a merge-on-read reader sees it.
+COMPLETED_BATCHES_SQL = """
+SELECT DISTINCT run_id, batch_id FROM report_commits WHERE state = 'completed'"""
+
+
+def latest_per_key_sql(log: str) -> str:
+    """SQL of the latest row per key of the log relation ``log``."""
+    return f"""
+SELECT account_id, log_ts, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, log_ts
+            ORDER BY run_id DESC, batch_id DESC, amount IS NOT NULL DESC, amount DESC) AS rn
+  FROM {log} l) r
+WHERE rn = 1"""
+
+
+COMMITTED_SNAPSHOT_SQL = latest_per_key_sql(
+    f"(SELECT * FROM report_log JOIN ({COMPLETED_BATCHES_SQL}) c USING (run_id, batch_id))")

@@ -8,28 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.operators import keyed_table as kt
 from hourwise.plans.backfills import HOURLY_REPORT_BACKFILL_SQL, hourly_rows_of_topic
-from hourwise.plans.common import session, stored_report_table
+from hourwise.plans.common import (COMMITTED_SNAPSHOT_SQL, COMPLETED_BATCHES_SQL,
+                                   latest_per_key_sql, session, stored_report_table)
 from hourwise.session import scratch_dir
 from hourwise.sources.tables import read_table
 
 # Reference SQL (DuckDB, over views named after the tables) of the jobs below.
-COMPLETED_BATCHES_SQL = """
-SELECT DISTINCT run_id, batch_id FROM report_commits WHERE state = 'completed'"""
-
-
-def latest_per_key_sql(log: str) -> str:
-    """SQL of the latest row per key of the log relation ``log``."""
-    return f"""
-SELECT account_id, log_ts, amount FROM (
-  SELECT *, row_number() OVER (PARTITION BY account_id, log_ts
-            ORDER BY run_id DESC, batch_id DESC, amount IS NOT NULL DESC, amount DESC) AS rn
-  FROM {log} l) r
-WHERE rn = 1"""
-
-
-COMMITTED_SNAPSHOT_SQL = latest_per_key_sql(
-    f"(SELECT * FROM report_log JOIN ({COMPLETED_BATCHES_SQL}) c USING (run_id, batch_id))")
-
 LATEST_WRITTEN_SNAPSHOT_SQL = latest_per_key_sql("report_log")
 
 ACCOUNT_SERIES_LOOKUP_SQL = f"""

@@ -7,10 +7,12 @@ returns what a reader sees afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.operators.ingest import decode_messages
+from hourwise.operators.ingest import decode_messages, landing_lines_decoded
 from hourwise.operators.keyed_table import ReportTable
 from hourwise.operators.offsets import with_batch
 from hourwise.plans.arrivals import STREAM_REPORT_QUERY, arrival_sql
@@ -19,6 +21,7 @@ from hourwise.plans.common import (EVENTS_AS_TRANSACTIONS_SQL, KEY_ACCOUNT_SQL,
                                    events_as_transactions, session, stored_report_table)
 from hourwise.plans.report_table import upserted_snapshot_sql
 from hourwise.session import scratch_dir
+from hourwise.sources.landing import landing_stream, numbered_lines
 from hourwise.sources.messages import folder_stream, scan_columns
 from hourwise.sources.tables import read_table, stream_table
 from hourwise.streaming import report_job
@@ -37,6 +40,19 @@ LEFT JOIN (SELECT m."partition", m."offset", min(l.batch_id) AS batch_id
              ON l.run_id = 1 AND l."partition" = m."partition" AND l.end_offset > m."offset"
            GROUP BY 1, 2) o
   ON o."partition" = v."partition" AND o."offset" = v."offset" """, "arrival", STREAM_REPORT_QUERY)
+REPORT_LIVE_COMPACTION_SQL = f"""
+WITH done AS (SELECT DISTINCT run_id, batch_id FROM report_commits WHERE state = 'completed'
+              AND committed_at <= TIMESTAMPTZ '2026-03-11 00:00:00+00')
+SELECT account_id, log_ts, run_id, batch_id, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, log_ts
+            ORDER BY run_id DESC, batch_id DESC, amount IS NOT NULL DESC, amount DESC) AS rn
+  FROM report_log JOIN done USING (run_id, batch_id)) r WHERE rn = 1
+UNION ALL
+SELECT DISTINCT account_id, log_ts, run_id, batch_id, amount
+FROM report_log ANTI JOIN done USING (run_id, batch_id)
+WHERE (run_id, batch_id) NOT IN (
+  SELECT (run_id, batch_id) FROM report_commits GROUP BY run_id, batch_id
+  HAVING bool_and(state = 'failed'))"""
 MESSAGE_STREAM_SCAN_SQL = f"""
 SELECT "partition", "offset", {KEY_ACCOUNT_SQL} AS key_account, decode(value) AS value, "timestamp"
 FROM messages"""
@@ -58,7 +74,8 @@ def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id:
                checkpoint: str, arrival_col: str = "append_time",
                quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
                quarantine: bool = True, partitions: list[int] | None = None,
-               progress_path: str | None = None) -> report_job.HourlyReportJob:
+               progress_path: str | None = None,
+               prepare: Callable[[DataFrame], DataFrame] | None = None) -> report_job.HourlyReportJob:
     """Drain ``rows`` through one writer run of the report job (a restart when
     ``checkpoint`` was used before). With ``partitions``, rows that still wait for one of
     them are counted at the end."""
@@ -66,7 +83,7 @@ def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id:
                              available_now=True,
                              quarantine_path=f"{checkpoint}-quarantine" if quarantine else None,
                              quarantine_cols=quarantine_cols, partitions=partitions,
-                             progress_path=progress_path)
+                             progress_path=progress_path, prepare=prepare)
     report_job.drain(query)
     job = report_job.HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
                                      arrival_col=arrival_col, partitions=partitions)
@@ -126,30 +143,18 @@ def events_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
     return events_as_transactions(events).withColumn("reason", F.lit(None).cast("string"))
 
 
-def landing_rows(spark: SparkSession, landing_folder: str,
-                 max_files_per_trigger: int | None = None, glob: str = "*.csv") -> DataFrame:
-    """CSV files landing below ``landing_folder`` as a stream of decoded lines.
-
-    Arrival is the file's modification time, so all lines of a file arrive
-    together and files arrive in modification-time order.
-    """
-    from hourwise.operators.ingest import landing_lines_decoded
-    from hourwise.sources.landing import landing_stream
-
-    lines = landing_stream(session(spark), landing_folder, max_files_per_trigger, glob=glob)
-    return (landing_lines_decoded(lines)
-            .select("path", "line_no", "value", "account_id", "amount", "transaction_time",
-                    "reason", "file_mtime"))
-
-
 def run_landing_report(spark: SparkSession, landing_folder: str, table: ReportTable,
                        run_id: int, checkpoint: str, max_files_per_trigger: int | None = None,
                        glob: str = "*.csv") -> report_job.HourlyReportJob:
     """Drain the landing folder through the report job; bad lines go to quarantine
-    with their path and line number."""
-    return run_report(spark, landing_rows(spark, landing_folder, max_files_per_trigger, glob),
+    with their path and line number.
+
+    Arrival is the file's modification time, so all lines of a file arrive together.
+    """
+    return run_report(spark, landing_stream(session(spark), landing_folder, max_files_per_trigger, glob),
                       table, run_id, checkpoint, arrival_col="file_mtime",
-                      quarantine_cols=("path", "line_no", "value", "reason"))
+                      quarantine_cols=("path", "line_no", "value", "reason"),
+                      prepare=lambda lines: landing_lines_decoded(numbered_lines(lines)))
 
 
 def events_closed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +215,22 @@ def scan_schema():
         T.StructField("value", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
     ])
+
+
+def report_live_compaction(spark: SparkSession, folder: str,
+                           until: str = "2026-03-11 00:00:00") -> DataFrame:
+    """Fold the stored table up to a fixed time while a new run of the report writes to it.
+
+    Returns what the table then holds of the runs before: one row per key of the folded
+    batches, and all rows of batches that came later or may still be committed.
+    """
+    table = stored_report_table(spark, folder, "report-live")
+    run_id = table.next_run_id()
+    live = report_job.start(topic_rows(spark, folder), table, scratch_dir(spark, "ckpt-live"), run_id,
+                            partitions=topic_partitions(read_table(spark, folder, "messages")))
+    try:
+        table.fold(until)
+        live.processAllAvailable()
+    finally:
+        live.stop()
+    return table.rows_in_use().where(F.col("run_id") < run_id)

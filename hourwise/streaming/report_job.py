@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,7 +133,8 @@ class HourlyReportJob:
 
     ``partitions`` lists the partitions of the topic, named by ``partition`` in the rows. Without
     it, later batches must hold later arrivals. With ``progress_path`` each batch also
-    records how many rows it read and how far each partition is.
+    records how many rows it read and how far each partition is. ``prepare`` turns a batch as
+    read into such rows, where that takes more than a stream can do.
     """
 
     table: ReportTable
@@ -145,6 +147,7 @@ class HourlyReportJob:
     strict: bool = False
     partitions: list[int] | None = None
     progress_path: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         root = self.checkpoint.rstrip("/")
@@ -184,7 +187,7 @@ class HourlyReportJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        batch = batch.persist()
+        batch = (self.prepare(batch) if self.prepare else batch).persist()
         try:
             self._set_aside(batch, int(batch_id))
             prior = self.marks(spark, before=int(batch_id))
@@ -210,10 +213,10 @@ class HourlyReportJob:
         low = prior.low(self.partitions or [])
         rows = self.waiting.read(spark, prior.version)
         rows = rows if low is None else rows.where(F.col("arrival") >= low)
-        if rows.limit(1).count():
-            marks = replace(prior, version=prior.version + 1, read_to={
-                p: max([*prior.read_to.values(), rows.agg(F.max("arrival")).first()[0]]) + 1
-                for p in self.partitions})
+        last = rows.agg(F.max("arrival")).first()[0]
+        if last is not None:
+            marks = replace(prior, version=prior.version + 1,
+                            read_to=dict.fromkeys(self.partitions, last + 1))
             self.waiting.append(marks.version, rows.limit(0), lambda all_rows: all_rows.limit(0))
             self._count(spark, rows, prior, marks)
 
@@ -331,7 +334,8 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
           quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
           strict: bool = False, query_name: str | None = None,
           partitions: list[int] | None = None,
-          progress_path: str | None = None) -> StreamingQuery:
+          progress_path: str | None = None,
+          prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start a writer run of the report over the streaming ``rows``.
 
     A fresh checkpoint starts a new run and is refused if ``run_id`` already
@@ -348,7 +352,8 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
     job = HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
                           arrival_col=arrival_col, quarantine_path=quarantine_path,
                           quarantine_cols=quarantine_cols, strict=strict,
-                          partitions=partitions, progress_path=progress_path)
+                          partitions=partitions, progress_path=progress_path,
+                          prepare=prepare)
     writer = (rows.writeStream.foreachBatch(job.process)
                   .option("checkpointLocation", checkpoint))
     if query_name:

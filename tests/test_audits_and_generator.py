@@ -90,7 +90,7 @@ def test_message_folder_keeps_each_account_in_one_bucket(spark):
 
     rows = generate_transactions(spark, 5000, accounts=37)
     target = scratch_dir(spark, "t-messages")
-    write_messages_to_folder(to_messages(rows), target, buckets=8, spread=4)
+    write_messages_to_folder(to_messages(rows), target, task_rows=500)
     written = spark.read.parquet(target)
     assert written.count() == 5000
     per_key = written.groupBy("key").agg(F.countDistinct("bucket").alias("n")).collect()

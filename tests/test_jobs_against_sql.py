@@ -32,6 +32,10 @@ CASES = [
     (backfills.archive_backfill, backfills.ARCHIVE_BACKFILL_SQL),
     (backfills.full_history_report, backfills.FULL_HISTORY_REPORT_SQL),
     (backfills.events_hourly_report, backfills.EVENTS_HOURLY_REPORT_SQL),
+    (backfills.account_statement, backfills.ACCOUNT_STATEMENT_SQL),
+    (backfills.report_repair, backfills.REPORT_REPAIR_SQL),
+    (changes.report_value_history, changes.REPORT_VALUE_HISTORY_SQL),
+    (streams.report_live_compaction, streams.REPORT_LIVE_COMPACTION_SQL),
     (arrivals.watermark_close, arrivals.WATERMARK_CLOSE_SQL),
     (arrivals.late_rows, arrivals.LATE_ROWS_SQL),
     (arrivals.watermark_timeline, arrivals.WATERMARK_TIMELINE_SQL),
