@@ -206,7 +206,9 @@ def whiten(rows: DataFrame, vector: str, keep: list[str], components: int) -> Da
     mean = _total(blocks, "sums") / count
     variance, axes = np.linalg.eigh(_scatter(blocks, mean) / count)
     order = np.argsort(variance)[::-1][:components]
-    order = order[variance[order] > FLAT * max(variance.max(), np.finfo(float).tiny)]
+    # Nor does what rounding the mean leaves behind count as variance.
+    rounding = (4 * np.finfo(float).eps * np.abs(mean).max()) ** 2
+    order = order[variance[order] > max(FLAT * variance.max(), rounding)]
     if not len(order):
         return nothing
     found = _project(blocks, mean, axes[:, order] / np.sqrt(variance[order]), keep)
