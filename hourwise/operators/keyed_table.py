@@ -296,17 +296,17 @@ class ReportTable:
     def batch_path(self, run_id: int, batch_id: int) -> str:
         return f"{self.log_path}/run_id={run_id}/batch_id={batch_id}"
 
-    def write_batch(self, rows: DataFrame, run_id: int, batch_id: int) -> int:
+    def write_batch(self, rows: DataFrame, run_id: int, batch_id: int, is_new: bool = False) -> int:
         """Upsert one batch of report rows as batch ``(run_id, batch_id)``.
 
         Files are written first and checked on the written copy: a null key or
         a key repeated within the batch refuses the batch (it stays
         uncommitted, so readers never see it). An empty batch is skipped. The
         commit record is written last. A batch already committed is not
-        written again, so a retry changes nothing. Returns the rows committed
-        by this call.
+        written again, so a retry changes nothing; a caller that knows the batch ``is_new``
+        saves that look-up. Returns the rows committed by this call.
         """
-        if self.is_committed(run_id, batch_id):
+        if not is_new and self.is_committed(run_id, batch_id):
             return 0
         target = self.batch_path(run_id, batch_id)
         (rows.select(*KEYS, "amount")

@@ -176,7 +176,7 @@ def native_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
 
     session(spark)
     table = ReportTable(spark, scratch_dir(spark, "report-native"))
-    rows = topic_rows(spark, folder).where(F.col("reason").isNull())
+    rows = topic_rows(spark, folder).where("reason is null and transaction_time is not null")
     query = native.start(rows, table, scratch_dir(spark, "ckpt-native"), 1, available_now=True)
     report_job.drain(query)
     return table.snapshot()

@@ -155,10 +155,13 @@ class HourlyReportJob:
         self.sums = MergedLog(f"{root}/open_sums", OPEN_SUMS)
         self.waiting = MergedLog(f"{root}/waiting_rows", WAITING)
         self.delay = dt.timedelta(seconds=self.delay_seconds)
+        self.saved: Marks | None = None        # the state this object itself wrote last
 
     # -- state ---------------------------------------------------------------
     def marks(self, spark: SparkSession, before: int | None = None) -> Marks:
         """The marks of the latest state, or of that before batch ``before``."""
+        if self.saved is not None and before == self.saved.batch_id + 1:
+            return self.saved
         rows = read_or_empty(spark, self.marks_path, MARKS).select(MARKS.names).collect()
         known = [Marks(**row.asDict()) for row in rows if before is None or row["batch_id"] < before]
         latest = max(known, key=lambda m: m.version, default=Marks())
@@ -170,6 +173,7 @@ class HourlyReportJob:
         row = tuple(getattr(marks, name) for name in MARKS.names)
         (spark.createDataFrame([row], MARKS).coalesce(1).write.mode("overwrite")
               .parquet(f"{self.marks_path}/slot={marks.version % MARK_SLOTS}"))
+        self.saved = marks
 
     @staticmethod
     def _sums_from(rows: DataFrame, edge: dt.datetime | None) -> DataFrame:
@@ -274,8 +278,9 @@ class HourlyReportJob:
                           .agg(wide_total("amount").alias("amount")).persist())
             before, edge = prior.edge(self.delay), marks.edge(self.delay)
             if edge is not None and (edge != before or together):
+                # Only the first batch after a start can have been committed before.
                 self.table.write_batch(self._closing(spark, sums, prior, edge), self.run_id,
-                                       marks.version - 1)
+                                       marks.version - 1, is_new=prior is self.saved)
             kept = marks.kept_from(self.delay)
             self.sums.append(marks.version, self._sums_from(sums, kept),
                              lambda all_rows: self._sums_from(all_rows, kept))
