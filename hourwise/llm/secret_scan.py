@@ -71,11 +71,11 @@ def _texts(part) -> set[str] | None:
         return _joined(value[3])
     if kind is part_of.BRANCH:
         ways = [_joined(way) for way in value[1]]
-        return None if None in ways else set().union(*ways)
-    if kind is part_of.MAX_REPEAT and value[1] <= 2:
-        return set().union(*(_joined(list(value[2]) * n) or {None} for n in
-                             range(value[0], value[1] + 1))) - {None} or None
-    return None
+    elif kind is part_of.MAX_REPEAT and value[1] <= 2:
+        ways = [_joined(list(value[2]) * n) for n in range(value[0], value[1] + 1)]
+    else:
+        return None
+    return None if None in ways else set().union(*ways)
 
 
 def _joined(parts) -> set[str] | None:

@@ -46,7 +46,7 @@ def test_secret_scan_finds_what_the_expressions_match(spark):
 @pytest.mark.parametrize("pattern,query", [
     (r"ab(cd|ef)+gh", [{"fgh"}, {"dgh"}]), (r"[0-9a-f]{16,}", []), (r"(?i)TOKEN\s*=", [{"tok", "ken"}]),
     (r"(key|id)=x", [{"key", "y=x"}, {"id=", "d=x"}]), (r"colou?r", [{"col", "lor"}, {"col", "our"}]),
-    (r"x*secret.{3}", [{"sec", "ret"}])])
+    (r"x*secret.{3}", [{"sec", "ret"}]), (r"ab[0-9]?cd", []), (r"key([0-9]x)?end", [{"key", "end"}])])
 def test_trigram_queries(pattern, query):
     found = secret_scan.trigram_query(pattern)
     if pattern.startswith("ab"):
