@@ -4,7 +4,8 @@ The distinct words of a batch of texts are encoded together. Their symbols lie i
 one flat array. Each round looks up all neighbouring pairs by binary search among
 the sorted pair keys of the merge table and applies each word's lowest-ranked merge
 at all its places. The number of rounds follows the longest merge chain of a word,
-not the number of words.
+not the number of words. A very long word would need very many rounds, so its merges
+come one by one from a heap.
 
 The vocabulary is a ``tokenizers`` JSON file of a word-based model: NFC, white space
 runs as one space, lower case, words by a pattern, bytes as printable characters,
@@ -16,6 +17,8 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -24,10 +27,12 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from hourwise.llm.packs import bounded_batches
 
 KNOWN_WORDS = 500_000       # distinct words a task keeps encoded before it starts afresh
+LONG_WORD = 1000            # bytes from which a word is merged by itself
 NONE = np.int64(1 << 62)
 
 
@@ -54,6 +59,7 @@ class Vocabulary:
         self.special = special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.words = regex.compile(split["pattern"]["Regex"])
+        self.content, self.pattern, self.assigned = content, split["pattern"]["Regex"], set()
         chars = byte_characters()
         self.inner = np.array([ids.get(c, -1) for c in chars])
         self.last = np.array([ids.get(c + suffix, -1) for c in chars])
@@ -75,8 +81,21 @@ class Vocabulary:
             out.extend([part] if part in self.special else self._split(part))
         return out
 
+    @cached_property
+    def newest(self):
+        """Normalizer and splitter with the Unicode version of the tokenizers library."""
+        return (Tokenizer.from_str(self.content).normalizer,
+                pre_tokenizers.Split(Regex(self.pattern), "removed", invert=True))
+
     def _split(self, text: str) -> list[str]:
         if not text.isascii():
+            new = set(text) - self.assigned
+            unassigned = {c for c in new if unicodedata.category(c) == "Cn"}
+            self.assigned |= new - unassigned
+            if unassigned:
+                # Unicode versions differ only on characters that the older one does not know.
+                normalizer, splitter = self.newest
+                return [w for w, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
             # Lower-casing goes character by character: no special form of sigma at word ends.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.words.findall(text.lower())
@@ -92,6 +111,12 @@ class Vocabulary:
         word = np.repeat(np.arange(len(words)), sizes)
         word, symbols = word[symbols >= 0], symbols[symbols >= 0]
         done_words, done_symbols = [], []
+        for i in np.flatnonzero(sizes >= LONG_WORD):
+            a, b = np.searchsorted(word, [i, i + 1])
+            done_symbols.append(self.merge_long(symbols[a:b]))
+            done_words.append(np.full(len(done_symbols[-1]), i))
+        short = sizes[word] < LONG_WORD
+        word, symbols = word[short], symbols[short]
         while len(symbols):
             keys = (symbols[:-1] * self.width + symbols[1:]).astype(self.key_type)
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
@@ -121,6 +146,39 @@ class Vocabulary:
         return symbols[order], np.searchsorted(word[order], np.arange(len(words) + 1))
 
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of the merge of each pair key."""
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.made.tolist())))
+
+    def merge_long(self, word: np.ndarray) -> np.ndarray:
+        """Token ids of one word; a heap names its next merge, by rank and then from the left."""
+        symbols, end = word.tolist(), len(word)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+
+        def merge_at(place: int) -> tuple[int, int] | None:
+            if place < 0 or symbols[place] < 0 or after[place] == end:
+                return None
+            return self.merges.get(symbols[place] * self.width + symbols[after[place]])
+
+        waiting = [(m[0], place) for place in range(end) if (m := merge_at(place))]
+        heapify(waiting)
+        while waiting:
+            rank, place = heappop(waiting)
+            merge = merge_at(place)
+            if merge is None or merge[0] != rank:       # a neighbour has merged since
+                continue
+            gone = after[place]
+            symbols[place], symbols[gone] = merge[1], -1
+            after[place] = after[gone]
+            if after[place] < end:
+                before[after[place]] = place
+            for changed in (before[place], place):
+                if merge := merge_at(changed):
+                    heappush(waiting, (merge[0], changed))
+        return np.array([s for s in symbols if s >= 0], np.int64)
+
+
 class _Numbering(dict):
     """Numbers words in the order they first come."""
 

@@ -199,7 +199,9 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     pool = "aaabbAB é́ßİΣσςñ 12½  'sS'LL_.-日本😀\t\n"
     rng = random.Random(1)
     odd = ["".join(rng.choices(pool, k=40)) for _ in range(300)] + [
-        "a<|endoftext|>b", "aaaaaaaa" * 9, None, "ΑΣ"]
+        "a<|endoftext|>b", "aaaaaaaa" * 9, None, "ΑΣ",
+        "ab\u209fc \u0558x \ua7cbY \U000323b0 \U00010d50z",      # in no or only in recent Unicode
+        "".join(rng.choices("etaoinß", k=200_000)), "a" * 2001 + " " + "ab" * 999]
     rows = spark.createDataFrame(list(enumerate(odd)), "id int, text string").union(
         docs.select(F.col("doc_id").cast("int") + 1000, "text"))
     out = bpe.decode_texts(bpe.encode_texts(rows, "text", vocabulary), "token_ids", vocabulary)
