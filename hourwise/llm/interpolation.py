@@ -121,7 +121,7 @@ def score_texts(docs: DataFrame, key: str, text: str, training: str) -> DataFram
             yield space, distinct, np.bincount(
                 place, counted, len(distinct)).astype(np.int64)[:, None]
 
-    answers = packs.answer(packs.ask(stock, questions, shards), _merge_counts)
+    answers = packs.answer(packs.ask(stock, questions, shards), _merge_counts, shards)
     ready = stored(packs.answered_packs(stock, answers), "scored-packs")
     total = (ready.select(F.explode("answers").alias("a")).where("a.tally is not null")
                   .agg(F.sum(F.col("a.tally")[0]), F.sum(F.col("a.tally")[1])).first())

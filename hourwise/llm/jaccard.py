@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80,
             "node": _signature(sets, bounds), "prefix": pa.ListArray.from_arrays(
                 pa.array(ends.astype(np.int32)), pa.array(chosen.view(np.int64)))})
 
-    answers = packs.answer(packs.ask(stock, questions, shards), document_counts)
+    answers = packs.answer(packs.ask(stock, questions, shards), document_counts, shards)
     kind = docs.schema["key"].dataType.simpleString()
     known = stored(packs.map_packs(
         packs.answered_packs(stock, answers), describe,

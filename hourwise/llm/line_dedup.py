@@ -182,7 +182,8 @@ def dedup_lines(docs: DataFrame, key: str, text: str, min_chars: int = 10) -> Da
         return (out.append_column("n_lines", pa.array(np.diff(first).astype(np.int64)))
                    .append_column("n_dropped", pa.array(dropped)))
 
-    answers = packs.answer(packs.ask(stock, questions, packs.shard_count(stock)), verdicts)
+    shards = packs.shard_count(stock)
+    answers = packs.answer(packs.ask(stock, questions, shards), verdicts, shards)
     schema = docs.withColumns({"n_lines": F.lit(0).cast("bigint"),
                                "n_dropped": F.lit(0).cast("bigint")}).schema
     return packs.map_packs(packs.answered_packs(stock, answers), rewrite, schema)
