@@ -6,7 +6,8 @@ the entropy of the tokens used. Noise, markup and text in another language than
 shift them. Each is judged by its distance from the median of the text's language; texts
 of few tokens scatter more, so distances of the first three grow with the square root of
 the length, and entropy is compared among texts of like length. The medians cover all
-texts that pass the basic rules.
+texts that pass the basic rules. A language with few texts is judged by its script, and a
+script with few texts by all texts, so that a text is never its own measure.
 
 Noise often shifts several measures a little rather than one a lot. Short tokens, a poor
 vocabulary and many marks therefore count together, as one distance.
@@ -16,19 +17,20 @@ The basic rules come first: enough words, and not mostly repeated phrases.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourwise.llm.packs import bounded_batches
 from hourwise.llm.words import (Words, code_points, hash_spans, shingle_hashes, split_words,
                                 word_hashes)
-from hourwise.operators.sizing import stored
+from hourwise.operators.sizing import small_side, stored
 
 MIN_WORDS = 50
 MAX_REPEATED = 50           # hundredths of the words
@@ -38,6 +40,15 @@ WIDTH = 5.54
 # Least deviation of each measure, for languages whose texts hardly differ.
 LEAST_SPREAD = {"chars_per_token": 0.5, "byte_share": 0.1, "mark_share": 0.1,
                 "entropy": 0.05}
+LEAST_TEXTS = 30            # texts that a language or script needs to be judged by its own
+# First and last UTF-8 lead byte of the letters of each script beyond ASCII.
+SCRIPTS = {"latin": (0xC3, 0xCA), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD4),
+           "hebrew": (0xD6, 0xD7), "arabic": (0xD8, 0xDB), "brahmic": (0xE0, 0xE0),
+           "east asian": (0xE3, 0xED)}
+SCRIPT_OF_BYTE = np.zeros(256, np.int64)
+for _number, (_first, _last) in enumerate(SCRIPTS.values(), 1):
+    SCRIPT_OF_BYTE[_first:_last + 1] = _number
+SCRIPT_OF_BYTE[list(string.ascii_letters.encode())] = 1        # latin
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
 FITS = ("chars_per_token", "byte_share", "entropy")
@@ -123,37 +134,58 @@ def token_fit(words: Words, hashes: np.ndarray, chars: np.ndarray,
             "entropy": np.log2(some) - spread / some}
 
 
+def main_scripts(words: Words) -> np.ndarray:
+    """Script of most letters of each text."""
+    kinds = SCRIPT_OF_BYTE[words.data]
+    names = np.array(["none", *SCRIPTS])
+    most = [np.bincount(kinds[a:b], minlength=len(names))[1:]
+            for a, b in zip(words.offsets, words.offsets[1:])]
+    return np.array([names[1 + m.argmax() if m.any() else 0] for m in most], object)
+
+
 def _middle(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, 10_000)
 
 
-def within_bands(measured: DataFrame, language: str) -> DataFrame:
-    """Add ``fits``: whether the measures lie near enough to those of the text's language.
+def within_bands(measured: DataFrame) -> DataFrame:
+    """Add ``fits``: whether the measures lie near enough to those of like texts.
 
+    Like texts are those of the same ``language``; where these are fewer than
+    ``LEAST_TEXTS``, those of the same ``script``; and where these are too few as well, all.
     Rows where ``base_failed`` holds neither shape the bands nor get a verdict.
     """
     length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
     rows = measured.withColumn("length", length)
     passed = rows.where("not base_failed")
-    middles = passed.groupBy(language).agg(
-        *(_middle(F.col(m)).alias(f"mid_{m}") for m in MEASURES if m != "entropy"))
-    like = passed.groupBy(language, "length").agg(_middle(F.col("entropy")).alias("mid_entropy"))
+    language = F.coalesce(F.concat(F.lit("language "), "language"), F.lit("no language"))
+    script, every = F.concat(F.lit("script "), "script"), F.lit("all")
+
+    def texts_with(column: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(column))
+
+    groups = small_side(passed.groupBy("language", "script").count().select(
+        language.alias("of_language"), F.col("script").alias("of_script"),
+        F.when(texts_with("language") >= LEAST_TEXTS, language)
+         .when(texts_with("script") >= LEAST_TEXTS, script).otherwise(every).alias("band")))
+    members = passed.withColumn("band", F.explode(F.array(language, script, every))).join(
+        small_side(groups.select("band").distinct()), "band", "left_semi")
+    middles = small_side(members.groupBy("band").agg(
+        *(_middle(F.col(m)).alias(f"mid_{m}") for m in MEASURES if m != "entropy")))
+    like = small_side(members.groupBy("band", "length").agg(
+        _middle(F.col("entropy")).alias("mid_entropy")))
 
     def off(m: str) -> Column:
         gap = F.col(m) - F.col(f"mid_{m}")
         return gap if m == "entropy" else gap * F.sqrt("n_tokens")
 
-    def beside(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-        """Join on keys that may be null: a missing language is one of its own."""
-        right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
-        on = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        return left.join(F.broadcast(right), on, "left").drop(*(f"_{k}" for k in keys))
-
-    placed = beside(beside(rows, middles, language), like, language, "length")
-    spreads = placed.where("not base_failed").groupBy(language).agg(
-        *(F.greatest(1.4826 * _middle(F.abs(off(m))), F.lit(LEAST_SPREAD[m])).alias(f"spread_{m}")
-          for m in MEASURES))
-    judged = beside(placed, spreads, language)
+    spreads = small_side(members.join(middles, "band").join(like, ["band", "length"])
+                         .groupBy("band").agg(*(
+                             F.greatest(1.4826 * _middle(F.abs(off(m))), F.lit(LEAST_SPREAD[m]))
+                             .alias(f"spread_{m}") for m in MEASURES)))
+    judged = (rows.join(groups, (language == F.col("of_language"))
+                        & (F.col("script") == F.col("of_script")), "left")
+              .join(middles, "band", "left").join(like, ["band", "length"], "left")
+              .join(spreads, "band", "left"))
     far = {m: off(m) / F.col(f"spread_{m}") for m in MEASURES}
     # Long tokens are a fault of their own; a rich vocabulary and few marks are none.
     faults = [-far["chars_per_token"], -far["entropy"], far["mark_share"]]
@@ -169,7 +201,7 @@ def judge_quality(docs: DataFrame, key: str, text: str, language: str, model: by
     Returns ``key``, the columns of ``COUNTS`` and ``FITS``, ``base_failed`` (fewer than
     ``MIN_WORDS`` words, or over half of them in three-word phrases that the text
     repeats) and ``kept``. ``model`` is the content of a sentencepiece model with byte
-    fallback. Languages are few; a null language is one of its own. Null and blank
+    fallback. A null language is one of its own. Null and blank
     texts have no words and fail. Repeated rows are judged alike.
     """
     spark = bounded_batches(docs.sparkSession)
@@ -185,21 +217,21 @@ def judge_quality(docs: DataFrame, key: str, text: str, language: str, model: by
             found = basic_counts(words, hashes)
             found |= token_fit(words, hashes, found["word_chars"], pieces, is_byte, marks)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], batch["language"],
+                [batch["key"], batch["language"], pa.array(main_scripts(words), pa.string()),
                  *(pa.array(found[c].astype(np.int64)) for c in COUNTS),
                  *(pa.array(found[m].astype(np.float64)) for m in MEASURES)],
-                ["key", "language", *COUNTS, *MEASURES])
+                ["key", "language", "script", *COUNTS, *MEASURES])
 
     kind = docs.schema[key].dataType.simpleString()
     measured = stored(
         docs.select(F.col(key).alias("key"), F.col(language).cast("string").alias("language"),
                     F.col(text).alias("text"))
-            .mapInArrow(run, f"key {kind}, language string, "
+            .mapInArrow(run, f"key {kind}, language string, script string, "
                         + ", ".join([f"{c} bigint" for c in COUNTS]
                                     + [f"{m} double" for m in MEASURES]))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))),
         "quality")
-    return within_bands(measured, "language").select(
+    return within_bands(measured).select(
         F.col("key").alias(key), *COUNTS, *FITS, "base_failed",
         (~F.col("base_failed") & F.coalesce("fits", F.lit(False))).alias("kept"))

@@ -25,25 +25,27 @@ def write_shuffled(docs: DataFrame, key: str, text: str, shards: int, path: str,
 
     Adds ``shard`` (from 0) and ``slot``, the gapless place within the shard,
     replacing columns of these names, and returns the written table. The order
-    depends on ``seed``, ``key`` and ``text`` only up to ties: rows equal in both share a
-    bucket. Nulls are hashed like values. An empty table is written as one.
+    follows from ``seed``, ``key`` and ``text`` alone, however the rows are partitioned; rows
+    equal in both share a bucket and may change places. Nulls are hashed like values. An empty table is written as one.
     """
     bounded_batches(docs.sparkSession)
     docs = docs.drop("shard", "slot")
     columns = docs.columns
     total = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(buckets))
+    mixed = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
+    bucket = F.pmod(mixed, F.lit(buckets))
     sizes = docs.groupBy(bucket.alias("bucket")).count()
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     offsets = small_side(sizes.select(F.col("bucket").alias("b"), before.alias("before")))
     # The documents' own columns travel in one struct, so no name of theirs can clash.
-    placed = (docs.select(bucket.alias("bucket"), F.struct(*columns).alias("doc"))
-              .join(offsets, F.col("bucket") == F.col("b")).select("bucket", "before", "doc"))
+    placed = (docs.select(bucket.alias("bucket"), mixed.alias("mixed"), F.struct(*columns).alias("doc"))
+              .join(offsets, F.col("bucket") == F.col("b")).select("bucket", "before", "mixed", "doc"))
 
     def shuffle(group: pa.Table) -> pa.Table:
         number = group["bucket"][0].as_py()
-        order = np.arange(group.num_rows)
+        # Rows come in the order in which tasks sent them; start from one that never changes.
+        order = np.argsort(group["mixed"].to_numpy(), kind="stable")
         np.random.default_rng([seed, number]).shuffle(order)      # Fisher-Yates
         place = group["before"][0].as_py() + np.arange(group.num_rows)
         return pa.table({"doc": group["doc"].take(pa.array(order)),

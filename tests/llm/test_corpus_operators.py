@@ -288,6 +288,16 @@ def test_shards_hold_every_row_and_differ_by_one_at_most(spark, docs, texts):
     assert order != sorted(order)
 
 
+def test_the_seed_fixes_the_order_however_rows_are_partitioned(spark, docs):
+    def places(rows, seed):
+        out = shuffling.write_shuffled(rows, "doc_id", "text", 3, scratch_dir(spark, "shards"), seed)
+        return {r.doc_id: (r.shard, r.slot) for r in out.collect()}
+
+    first = places(docs, 1)
+    assert places(docs.repartition(7, "text").orderBy(F.desc("doc_id")), 1) == first
+    assert places(docs, 2) != first
+
+
 def test_archives_give_pages_back_in_capture_order(spark):
     pages = [(1, "http://b.org/x", "<p>one\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None),
              (3, "http://a.org/y\r\nInjected: no", "<p>one\r\n\r\nWARC/1.1\r\n</p>"),
@@ -343,6 +353,18 @@ def test_labelled_junk_is_rejected_and_clean_texts_are_kept(spark):
     assert verdicts == {(0, False), (1, True)}
 
 
+def test_junk_alone_in_its_language_is_rejected(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id", "left")
+    alone = (F.col("quality") == 0) | (F.col("doc_id") % 100 == 0)
+    docs = docs.withColumn("lang", F.when(alone, F.concat(F.lit("x"), F.col("doc_id"))).otherwise(F.col("lang")))
+    out = quality.judge_quality(docs, "doc_id", "text", "lang", tokenizer_file(PIECE_MODEL))
+    judged = out.where("not base_failed").join(labels, "doc_id").groupBy("quality", "kept").count()
+    found = {(r.quality, r.kept): r["count"] for r in judged.collect()}
+    assert (0, True) not in found and (1, False) not in found
+
+
 def test_the_pipeline_drops_copies_and_keeps_clean_texts(spark):
     import corpus_pipeline
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
