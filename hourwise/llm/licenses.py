@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WORDS = 5
 WINDOW, STEP = 3, 2
 SEEDS = (11, 23)           # one permutation, and one band, each
-MAX_TEMPLATE_KEYS = 200_000
+MAX_TEMPLATE_KEYS = 200_000    # beyond these, texts meet templates in a shuffle join
 
 
 def _gnu(name: str, version: str, date: str) -> list[str]:
@@ -207,8 +207,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str, templates: DataFrame,
     known = template_windows(templates)
     keys = [(r.band, r.key) for r in known.select("band", "key").distinct()
             .limit(MAX_TEMPLATE_KEYS + 1).collect()]
-    if len(keys) > MAX_TEMPLATE_KEYS:
-        raise ValueError(f"more than {MAX_TEMPLATE_KEYS} template windows; scan in several runs")
+    few = len(keys) <= MAX_TEMPLATE_KEYS
 
     def meets(found: Column, band: int) -> Column:
         wanted = [k for b, k in keys if b == band]
@@ -217,7 +216,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str, templates: DataFrame,
     def scan(s: Column) -> Column:
         bands = F.array(*(_bands(s, seed, STEP) for seed in SEEDS))
         return let(bands, lambda b: F.when(
-            meets(s, 0) | meets(b[0], 1) | meets(b[1], 2),
+            meets(s, 0) | meets(b[0], 1) | meets(b[1], 2) if few else F.lit(True),
             F.struct(s.alias("shingles"), _windows(s, [b[0], b[1]], STEP).alias("windows"))))
 
     slack = F.ceil(F.size("template") * (1 - containment)).cast("int")
@@ -225,7 +224,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str, templates: DataFrame,
     matched = (
         docs.select(F.col(key).alias("doc"), let(shingles(F.col(text)), scan).alias("found"))
         .select("doc", "found.shingles", F.inline_outer("found.windows"))
-        .join(F.broadcast(known), ["band", "key"])
+        .join(F.broadcast(known) if few else known, ["band", "key"])
         .select("doc", "license", "template", start.alias("start"), F.slice(
             "shingles", start + 1, F.size("template") + 2 * slack).alias("passage"))
         .withColumn("shared", F.array_intersect("passage", "template")))

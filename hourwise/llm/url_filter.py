@@ -94,11 +94,16 @@ def log_ratios(labelled: DataFrame) -> DataFrame:
     return grid.select("triple", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio"))
 
 
-def _mean_ratio(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Columns ``row`` (all input columns as a struct) and ``score`` of every row."""
-    return (rows.withColumn("triple", F.explode("triples")).drop("triples")
-            .join(F.broadcast(model), "triple")
-            .groupBy("number").agg(F.first("row").alias("row"), F.avg("ratio").alias("score")))
+def with_score(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``score``, the mean log ratio of each row's ``triples``.
+
+    The model has one ratio per possible triple, so it travels as a single array
+    in which each triple is a position; no row is copied or moved.
+    """
+    ratios = model.agg(F.array_sort(F.collect_list(F.struct("triple", "ratio"))).alias("all"))
+    return rows.withColumn("ratios", ratios.select("all.ratio").scalar()).withColumn(
+        "score", F.aggregate("triples", F.lit(0.0), lambda sum_, t: sum_ + F.col("ratios")[t])
+        / F.size("triples")).drop("ratios")
 
 
 def judge_urls(pages: DataFrame, url: str, rules: Sequence[Rule]) -> DataFrame:
@@ -115,20 +120,17 @@ def judge_urls(pages: DataFrame, url: str, rules: Sequence[Rule]) -> DataFrame:
     known = (pages.withColumn("host", host_of(address)).withColumn("path", path_of(address))
                   .withColumn("rule", _first_rule(rules, lambda r: r[1] + r[2])))
     judged = stored(known.select(
-        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"),
+        F.struct("*").alias("row"),
         _first_rule(rules, lambda r: r[0]).alias("ruling"),
         (F.pmod(F.xxhash64(address), F.lit(8)) == 0).alias("kept_out"),
         symbol_triples(address).alias("triples")), "urls")
     labelled = judged.where("ruling is not null").withColumn("accepted", F.col("ruling") == "allow")
     model = stored(log_ratios(labelled.where("not kept_out").select(
         F.explode("triples").alias("triple"), "accepted")), "url-model")
-    tests = _mean_ratio(labelled.where("kept_out").select(
-        "number", F.struct("accepted").alias("row"), "triples"), model)
-    scored = _mean_ratio(judged.select(
-        "number", F.struct("row", "ruling").alias("row"), "triples"), model)
-    cut = F.lit(threshold(tests.select("row.accepted", "score")))
-    return scored.select("row.row.*", "score", F.coalesce(
-        F.col("row.ruling"), F.when(F.col("score") >= cut, "allow").otherwise("block")
+    tests = with_score(labelled.where("kept_out"), model)
+    cut = F.lit(threshold(tests.select("accepted", "score")))
+    return with_score(judged, model).select("row.*", "score", F.coalesce(
+        F.col("ruling"), F.when(F.col("score") >= cut, "allow").otherwise("block")
     ).alias("verdict"))
 
 

@@ -211,7 +211,9 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_licence_notices_with_their_version(spark):
+@pytest.mark.parametrize("limit", [licenses.MAX_TEMPLATE_KEYS, 10])
+def test_licence_notices_with_their_version(spark, monkeypatch, limit):
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_KEYS", limit)
     rows = [(1, "Words before.\nThis work is licensed under the GNU General Public License, "
                 "version 3.\nWords after it."),
             (2, "released UNDER the MIT license"), (3, None), (4, ""), (5, "no notice in here at all"),
