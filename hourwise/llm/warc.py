@@ -2,9 +2,10 @@
 
 Spark's text writer produces the archives: a record is one string, and the blank
 lines that close it are the writer's line separator. Reading yields one sorted run
-of index entries per archive. Runs are merged by URL key and time: entries are dealt
-out by key range, and each range merges its pieces of all runs with a loser tree, so
-the index comes out in one global order without sorting it again.
+of index entries per archive, which is stored. Runs are merged by URL key and time:
+entries are dealt out by key range, and each range merges its pieces of all runs with a
+loser tree, so the index comes out in one global order without sorting it again. There
+are as many ranges as the number of entries asks for, so none outgrows a task's memory.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.operators.sizing import small_side
+from hourwise.operators.sizing import small_side, stored
 
 HEX5_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -27,6 +28,8 @@ ENTRY = ("url_key string, time string, record string, url string, record_type st
          "payload_bytes bigint, payload_digest string, refers_to string, "
          "archive string, position bigint")
 URN = "urn:record:"
+ARCHIVE_RECORDS = 10_000      # an archive is read back whole, so its size has a bound
+RANGE_ENTRIES = 100_000       # index entries that one task merges, on average
 
 
 def payload_digest(payload: Column) -> Column:
@@ -42,8 +45,9 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the
     smallest ``key`` is a response; the others are revisits that refer to it and store
-    no payload. Smaller payloads are always stored. ``key`` names records and must be
-    unique; rows without one are left out. A null payload is empty, a null URL or time
+    no payload. Smaller payloads are always stored. ``key`` names records and should be
+    unique; of rows that share one, each is written as its own record of that name. Rows
+    without a key are left out. A null payload is empty, a null URL or time
     leaves its header out.
     """
     pages = (pages.where(F.col(key).isNotNull())
@@ -80,7 +84,8 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
         line("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"),
         F.col("block"))
     (pages.withColumn("http", http).withColumn("block", block).select(record.alias("value"))
-          .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+          .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+          .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
 
 
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
@@ -221,4 +226,6 @@ def merge_runs(runs: DataFrame) -> DataFrame:
                 pieces[-1].append(key)
         yield from _entry_batches((row for _, row in LoserTree(pieces)), KINDS.names, KINDS)
 
-    return runs.repartitionByRange("url_key", "time", "record").mapInArrow(merge, ENTRY)
+    runs = stored(runs, "capture-runs")
+    ranges = runs.count() // RANGE_ENTRIES + 1
+    return runs.repartitionByRange(ranges, "url_key", "time", "record").mapInArrow(merge, ENTRY)

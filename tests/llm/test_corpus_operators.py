@@ -300,7 +300,9 @@ def test_the_seed_fixes_the_order_however_rows_are_partitioned(spark, docs):
     assert places(docs, 2) != first
 
 
-def test_archives_give_pages_back_in_capture_order(spark):
+def test_archives_give_pages_back_in_capture_order(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_RECORDS", 1)
+    monkeypatch.setattr(warc, "RANGE_ENTRIES", 2)
     pages = [(1, "http://b.org/x", "<p>one\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None),
              (3, "http://a.org/y\r\nInjected: no", "<p>one\r\n\r\nWARC/1.1\r\n</p>"),
              (4, "http://b.org/x", "é" * 3000), (5, "http://a.org", "")]
@@ -308,7 +310,9 @@ def test_archives_give_pages_back_in_capture_order(spark):
         "at", F.timestamp_seconds(100 - F.col("id"))).repartition(3)
     path = scratch_dir(spark, "archives")
     warc.write_archives(rows, path, "id", "url", "html", "at")
-    index = warc.merge_runs(warc.capture_runs(spark, path)).collect()
+    index = warc.merge_runs(warc.capture_runs(spark, path))
+    assert index.rdd.getNumPartitions() == 3
+    index = index.collect()
     keys = [(r.url_key, r.time, r.record) for r in index]
     assert keys == sorted(keys)
     first = {None: 2, "": 2, pages[0][2]: 1, pages[3][2]: 4}
