@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams
+from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams, topic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     fn.__name__: fn
@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         backfills.hourly_report_backfill, backfills.archive_backfill,
         backfills.full_history_report, backfills.events_hourly_report,
         backfills.account_statement, backfills.report_repair,
+        topic.topic_archiving, topic.quarantine_repair,
         arrivals.watermark_close, arrivals.late_rows, arrivals.lateness_profile,
         arrivals.watermark_timeline, arrivals.stream_batch_reconciliation,
         arrivals.per_partition_watermark_report, arrivals.watermark_delay_tradeoff,

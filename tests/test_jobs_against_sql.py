@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams
+from hourwise.plans import arrivals, audits, backfills, changes, ingest, report_table, streams, topic
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -36,6 +36,8 @@ CASES = [
     (backfills.report_repair, backfills.REPORT_REPAIR_SQL),
     (changes.report_value_history, changes.REPORT_VALUE_HISTORY_SQL),
     (streams.report_live_compaction, streams.REPORT_LIVE_COMPACTION_SQL),
+    (topic.topic_archiving, topic.TOPIC_ARCHIVING_SQL),
+    (topic.quarantine_repair, topic.QUARANTINE_REPAIR_SQL),
     (arrivals.watermark_close, arrivals.WATERMARK_CLOSE_SQL),
     (arrivals.late_rows, arrivals.LATE_ROWS_SQL),
     (arrivals.watermark_timeline, arrivals.WATERMARK_TIMELINE_SQL),
