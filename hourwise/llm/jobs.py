@@ -129,8 +129,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter(found, lambda s, n=n: s["rank"] == n)).cast("bigint")
-              .alias(f"n_{rule.kind}") for n, rule in enumerate(secret_scan.BASE_RULES)]
+    def count(rank):
+        return F.size(F.filter(found, lambda s: s["rank"] == rank)).cast("bigint")
+
+    counts = [count(n).alias(f"n_{rule.kind}") for n, rule in enumerate(secret_scan.BASE_RULES)]
     return secret_scan.scan_secrets(docs, "text").select(
         "doc_id", *counts,
         F.sha2(places(F.filter(found, lambda s: s["rank"] < basic)).cast("binary"), 256)
