@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -181,26 +182,53 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = 80,
                     F.coalesce("component_id", "first", "key").alias("component_id")))
 
 
+def local_stars(node: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Join sets that share an n-gram, as rows (key, a, b).
+
+    Around each n-gram the least set is the hub of all others, which gives pairs a != b
+    under the key b. The hub itself, as a == b under the n-gram, has yet to meet the hubs
+    of other batches. So however many sets hold an n-gram, a batch passes on only one.
+    """
+    order = np.lexsort((node, gram))
+    node, gram = node[order], gram[order]
+    new = np.ones(len(gram), bool)
+    new[1:] = gram[1:] != gram[:-1]
+    hub = node[np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))]
+    pairs = np.unique(np.column_stack([node, hub, node])[hub != node], axis=0)
+    return np.concatenate([np.column_stack([gram, node, node])[new], pairs])
+
+
 def _meetings(known: DataFrame) -> DataFrame:
-    """Pairs (a, b) that join all sets which share a prefix n-gram, one star per n-gram."""
+    """Pairs (a, b) that join all sets which share a prefix n-gram."""
+    names = ["gram", "a", "b"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["prefix"]).to_numpy(zero_copy_only=False)
+            rows = local_stars(np.repeat(batch["node"].to_numpy(), lengths),
+                               batch["prefix"].flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names)
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram_before, hub_before = None, None
         for batch in batches:
-            gram, node = batch["gram"].to_numpy(), batch["node"].to_numpy()
-            if not len(gram):
-                continue
-            new = np.append(True, gram[1:] != gram[:-1])
-            hub = node[np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))]
-            hub = np.where(gram == gram_before, hub_before, hub) if gram[0] == gram_before else hub
-            gram_before, hub_before = gram[-1], hub[-1]
-            pairs = np.unique(np.column_stack([hub, node])[hub != node], axis=0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    grams = known.select("node", F.explode("prefix").alias("gram"))
-    return (grams.repartition("gram").sortWithinPartitions("gram", "node")
-            .mapInArrow(run, "a bigint, b bigint"))
+            gram, a, b = (batch[name].to_numpy() for name in names)
+            hubs = a == b
+            found = [np.column_stack([a, b])[~hubs]]
+            gram, node = gram[hubs], b[hubs]
+            if len(gram):
+                new = np.append(True, gram[1:] != gram[:-1])
+                hub = node[np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))]
+                if gram[0] == gram_before:
+                    hub = np.where(gram == gram_before, hub_before, hub)
+                gram_before, hub_before = gram[-1], hub[-1]
+                found.append(np.unique(np.column_stack([hub, node])[hub != node], axis=0))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names[1:])
+
+    return (known.select("node", "prefix").mapInArrow(within, "gram bigint, a bigint, b bigint")
+            .repartition("gram").sortWithinPartitions("gram", "a")
+            .mapInArrow(across, "a bigint, b bigint"))
 
 
 def _links(docs: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
