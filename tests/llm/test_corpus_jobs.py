@@ -109,6 +109,13 @@ def test_near_duplicate_groups(spark, folder, texts):
     assert {i: tuple(r) for i, r in found.items()} == {i: (i, len(sets[i]), top(i)) for i in texts}
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_texts_without_words_are_near_nothing(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = jaccard.near_duplicates(docs, "doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == [(i, 0, i) for i, _ in rows]
+
+
 def test_an_ngram_that_all_sets_hold_leaves_one_row_a_batch():
     node = np.arange(1000, dtype=np.int64)
     rows = jaccard.local_stars(np.repeat(node, 2), np.column_stack([np.full(1000, 7), node + 9000]).ravel())
