@@ -253,7 +253,8 @@ class ReportTable:
             return log.select(LOG).join(
                 done.join(folded, BATCH, "left_anti") if fold else done, BATCH, "left_semi")
 
-        rows = visible(self._own_log(), self._own_commits())
+        commits = self._own_commits()
+        rows = visible(self._own_log(), commits)
         if self.base_log is not None and self.base_commits is not None:
             rows = rows.unionByName(visible(self.base_log, self.base_commits))
         return latest_per_key(rows.unionByName(self._folded_rows(fold)) if fold else rows)
