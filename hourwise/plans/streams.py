@@ -75,19 +75,20 @@ def run_report(spark: SparkSession, rows: DataFrame, table: ReportTable, run_id:
                quarantine_cols: tuple[str, ...] = ("partition", "offset", "value", "reason"),
                quarantine: bool = True, partitions: list[int] | None = None,
                progress_path: str | None = None,
-               prepare: Callable[[DataFrame], DataFrame] | None = None) -> report_job.HourlyReportJob:
+               prepare: Callable[[DataFrame], DataFrame] | None = None,
+               read_col: str | None = None, last: bool = True) -> report_job.HourlyReportJob:
     """Drain ``rows`` through one writer run of the report job (a restart when
     ``checkpoint`` was used before). With ``partitions``, rows that still wait for one of
-    them are counted at the end."""
+    them are counted at the end, unless more is to follow (``last`` is false)."""
     query = report_job.start(rows, table, checkpoint, run_id, arrival_col=arrival_col,
                              available_now=True,
                              quarantine_path=f"{checkpoint}-quarantine" if quarantine else None,
                              quarantine_cols=quarantine_cols, partitions=partitions,
-                             progress_path=progress_path, prepare=prepare)
+                             progress_path=progress_path, prepare=prepare, read_col=read_col)
     report_job.drain(query)
     job = report_job.HourlyReportJob(table=table, checkpoint=checkpoint, run_id=run_id,
                                      arrival_col=arrival_col, partitions=partitions)
-    if partitions is not None:
+    if partitions is not None and last:
         job.settle(spark)
     return job
 

@@ -22,6 +22,12 @@ waits. The report then does not depend on how arrivals are cut into batches,
 on the trigger interval, or on where the job was restarted. :func:`settle`
 counts the waiting rows once nothing more is to come.
 
+Replaying past reads: a topic may have been read in very many small batches. With
+``read_col`` a micro-batch holds any number of such reads, each of them whole and later ones in
+later micro-batches. Rows are let go, counted and dropped as if each read had been
+a micro-batch of its own, and progress is recorded for each, so the number of
+micro-batches need not follow the number of reads.
+
 Exactly-once: each batch reads the state of the one before it and writes the
 next; report files are committed after they are written and a committed batch
 is never rewritten. When Spark re-runs a batch after a failure it gets the same
@@ -44,7 +50,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourwise.operators.ingest import MalformedInputError
 from hourwise.operators.keyed_table import ReportTable, RunExistsError
-from hourwise.operators.sizing import small_side
+from hourwise.operators.offsets import read_marks, with_release
+from hourwise.operators.sizing import small_side, stored
 from hourwise.operators.watermark import DELAY_SECONDS, hour_closures, mark_late
 from hourwise.operators.windows import wide_total
 from hourwise.session import configure
@@ -134,7 +141,8 @@ class HourlyReportJob:
     ``partitions`` lists the partitions of the topic, named by ``partition`` in the rows. Without
     it, later batches must hold later arrivals. With ``progress_path`` each batch also
     records how many rows it read and how far each partition is. ``prepare`` turns a batch as
-    read into such rows, where that takes more than a stream can do.
+    read into such rows, where that takes more than a stream can do. ``read_col`` names the
+    number of the past read that a row belongs to; it needs ``partitions``.
     """
 
     table: ReportTable
@@ -148,8 +156,11 @@ class HourlyReportJob:
     partitions: list[int] | None = None
     progress_path: str | None = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    read_col: str | None = None
 
     def __post_init__(self):
+        if self.read_col is not None and self.partitions is None:
+            raise ValueError("read_col needs partitions")
         root = self.checkpoint.rstrip("/")
         self.marks_path = f"{root}/report_marks"
         self.sums = MergedLog(f"{root}/open_sums", OPEN_SUMS)
@@ -197,12 +208,16 @@ class HourlyReportJob:
             prior = self.marks(spark, before=int(batch_id))
             rows = batch.withColumn("arrival", _arrival_number(batch, self.arrival_col))
             marks = replace(prior, version=prior.version + 1, batch_id=int(batch_id))
-            if self.partitions is not None or self.progress_path:
+            reads = None
+            if self.read_col is not None:
+                rows = rows.withColumn("read", F.col(self.read_col))
+                marks, reads = self._read_by_read(rows, marks)
+            elif self.partitions is not None or self.progress_path:
                 marks = self._read_further(spark, rows, marks)
             rows = rows.where(F.col("reason").isNull() & F.col("transaction_time").isNotNull()).select(
-                WAITING.names)
+                *WAITING.names, *(["read"] if reads is not None else []))
             if self.partitions is not None:
-                rows = self._release(spark, rows, prior, marks)
+                rows = self._release(spark, rows, prior, marks, reads)
             self._count(spark, rows, prior, marks)
         finally:
             batch.unpersist()
@@ -245,15 +260,31 @@ class HourlyReportJob:
                   .coalesce(1).write.mode("overwrite").parquet(f"{self.progress_path}/of={marks.batch_id}"))
         return replace(marks, read_to=read_to)
 
-    def _release(self, spark: SparkSession, rows: DataFrame, prior: Marks, marks: Marks) -> DataFrame:
-        """Store the rows that must wait; return those, new or stored, that need not any more."""
+    def _read_by_read(self, rows: DataFrame, marks: Marks) -> tuple[Marks, DataFrame]:
+        """Marks after the last read of the batch, and how far the partitions were after each."""
+        reads = stored(read_marks(rows, {p: marks.read_to.get(p) for p in self.partitions}), "read-marks")
+        if self.progress_path:
+            (reads.select(F.col("read").alias("batch_id"), "arrived", "read_to")
+                  .coalesce(1).write.mode("overwrite").parquet(f"{self.progress_path}/of={marks.batch_id}"))
+        last = reads.agg(F.max_by("read_to", "read")).first()[0]
+        return replace(marks, read_to=marks.read_to if last is None else last), reads
+
+    def _release(self, spark: SparkSession, rows: DataFrame, prior: Marks, marks: Marks,
+                 reads: DataFrame | None = None) -> DataFrame:
+        """Store the rows that must wait; return those, new or stored, that need not any more.
+
+        With ``reads``, their ``turn`` tells at which read each is let go, and its arrival.
+        """
         before, low = prior.low(self.partitions), marks.low(self.partitions)
         arrived = F.lit(False) if low is None else F.col("arrival") < F.lit(low)
         # What was let go earlier lies below the mark of that time.
         held = self.waiting.read(spark, prior.version)
         held = held if before is None else held.where(F.col("arrival") >= before)
         self.waiting.append(marks.version, rows.where(~arrived), lambda all_rows: all_rows.where(~arrived))
-        return rows.where(arrived).unionByName(held.where(arrived))
+        free = rows.where(arrived).unionByName(held.where(arrived), allowMissingColumns=True)
+        if reads is None:
+            return free
+        return with_release(free, reads).select(*WAITING.names, F.struct("release", "arrival").alias("turn"))
 
     def _count(self, spark: SparkSession, rows: DataFrame, prior: Marks, marks: Marks) -> None:
         """Add ``rows`` to the open sums, write the hours that close, and save the state."""
@@ -264,10 +295,11 @@ class HourlyReportJob:
             together = n > 0 and prior.last_arrival is not None and first <= prior.last_arrival
             if n:
                 marks = self._advance(rows, marks, top, last)
-            closures = hour_closures(rows, arrival_col="arrival", delay_seconds=self.delay_seconds)
+            order = "turn" if "turn" in rows.columns else "arrival"
+            closures = hour_closures(rows, arrival_col=order, delay_seconds=self.delay_seconds)
             # There are at most as many hours as rows; only a large batch needs them counted.
             closures = F.broadcast(closures) if n <= SMALL_BATCH else small_side(closures)
-            marked = mark_late(rows, closures, arrival_col="arrival")
+            marked = mark_late(rows, closures, arrival_col=order)
             late = F.col("late")
             if prior.last_arrival is not None:
                 # Earlier rows arrived before these, except for those that share the latest arrival.
@@ -321,8 +353,8 @@ def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
         return False
 
 
-def decoded_message_rows(decoded: DataFrame) -> DataFrame:
-    """Columns the job needs from decoded messages (see ``decode_messages``).
+def decoded_message_rows(decoded: DataFrame, *more: str) -> DataFrame:
+    """Columns the job needs from decoded messages (see ``decode_messages``), and ``more``.
 
     The payload is kept (as text) only for malformed messages, which go to the
     quarantine; valid rows travel with their typed fields alone.
@@ -330,7 +362,7 @@ def decoded_message_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset",
                           F.when(F.col("reason").isNotNull(),
                                  payload_text("value")).alias("value"),
-                          "account_id", "amount", "transaction_time", "reason", "append_time")
+                          "account_id", "amount", "transaction_time", "reason", "append_time", *more)
 
 
 def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
@@ -340,7 +372,8 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
           strict: bool = False, query_name: str | None = None,
           partitions: list[int] | None = None,
           progress_path: str | None = None,
-          prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+          prepare: Callable[[DataFrame], DataFrame] | None = None,
+          read_col: str | None = None) -> StreamingQuery:
     """Start a writer run of the report over the streaming ``rows``.
 
     A fresh checkpoint starts a new run and is refused if ``run_id`` already
@@ -358,7 +391,7 @@ def start(rows: DataFrame, table: ReportTable, checkpoint: str, run_id: int,
                           arrival_col=arrival_col, quarantine_path=quarantine_path,
                           quarantine_cols=quarantine_cols, strict=strict,
                           partitions=partitions, progress_path=progress_path,
-                          prepare=prepare)
+                          prepare=prepare, read_col=read_col)
     writer = (rows.writeStream.foreachBatch(job.process)
                   .option("checkpointLocation", checkpoint))
     if query_name:
